@@ -33,6 +33,14 @@ from bourse.plans.workspace import exists, is_dir, new_run_dir, remove_own
 from bourse.sources import tables
 
 
+def folder_stream(spark: SparkSession, path: str, struct, max_files: int | None = None) -> DataFrame:
+    """Parquet files landing in ``path`` as a stream, at most ``max_files`` per micro-batch."""
+    reader = spark.readStream.schema(struct)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(path)
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, struct,
                  max_files: int | None = None) -> DataFrame:
     """A landed table as a file stream.
@@ -41,13 +49,13 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, struct,
     table stored as a single ``<name>.parquet`` file is picked out of its
     folder with a file-name filter.
     """
-    reader = spark.readStream.schema(struct)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
     path = tables.table_path(tables_dir, name)
     if is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+        return folder_stream(spark, path, struct, max_files)
+    reader = spark.readStream.schema(struct).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(tables_dir)
 
 
 def bar_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:

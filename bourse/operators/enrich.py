@@ -61,6 +61,30 @@ def market_cap(close: Column, shares: Column) -> Column:
     return F.round(close * shares, 0).cast(schema.WHOLE)
 
 
+def cents(price: Column) -> Column:
+    """A decimal(38,2) price as exact integer cents (``bigint``).
+
+    Window frames over ``bigint`` run on primitive values; over
+    ``decimal(38,2)`` every step allocates a big decimal.
+    """
+    return (price * F.lit(100)).cast("bigint")
+
+
+def from_cents(c: Column, data_type=schema.PRICE) -> Column:
+    return (c.cast("decimal(20,0)") / F.lit(100)).cast(data_type)
+
+
+def mean_of_cents(total: Column, n: Column, data_type) -> Column:
+    """Mean of ``n`` cent values summing to ``total``, rounded half-up into ``data_type``.
+
+    Decimal division rounds the quotient half-up to 6 places first; for frames
+    shorter than a million rows that cannot move a later half-up rounding.
+    NULL when the frame holds no value.
+    """
+    return F.when(n > 0, (total.cast("decimal(20,0)") / (n * F.lit(100)).cast("decimal(20,0)"))
+                  .cast(data_type))
+
+
 def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
                     short_rows: int = SHORT_AVERAGE_ROWS,
                     long_rows: int = LONG_AVERAGE_ROWS) -> DataFrame:
@@ -68,14 +92,59 @@ def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
 
     A NULL close holds a slot in a frame but is ignored by the aggregate; a
     frame without closes gives NULL. Averages round half-up to 2 places.
+
+    Every metric costs O(1) per row whatever the frame length, computed on
+    exact integer cents:
+
+    * averages are running totals minus the running totals ``rows`` rows back;
+    * extremes use blocks of ``year_rows`` rows per company: the frame ending
+      at row ``i`` starts at ``j = i - year_rows + 1`` and spans at most two
+      blocks, so its maximum is the larger of the suffix maximum of ``j``'s
+      block (taken from row ``j``) and the prefix maximum of ``i``'s block.
+
+    All windows partition by company, so the plan keeps the single shuffle.
     """
-    close = F.col("close")
-    return df.withColumns({
-        "high_52w": F.max(close).over(trailing(year_rows)),
-        "low_52w": F.min(close).over(trailing(year_rows)),
-        "sma_50": F.avg(close).over(trailing(short_rows)).cast(schema.PRICE),
-        "sma_200": F.avg(close).over(trailing(long_rows)).cast(schema.PRICE),
-    })
+    c = F.col("close_cents")
+    by_date = Window.partitionBy("company").orderBy("trade_date")
+    running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Prefix and suffix extremes are both running aggregates (the suffix one
+    # in descending date order), which Spark updates incrementally per row.
+    prefix = (Window.partitionBy("company", "_block").orderBy("trade_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    suffix = (Window.partitionBy("company", "_block").orderBy(F.col("trade_date").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    staged = (
+        df.withColumn("close_cents", cents(F.col("close")))
+        .withColumns({
+            "_block": F.floor((F.row_number().over(by_date) - 1) / F.lit(year_rows)),
+            "_running_sum": F.sum(c).over(running),
+            "_running_n": F.count(c).over(running),
+        })
+        .withColumns({
+            "_prefix_hi": F.max(c).over(prefix), "_suffix_hi": F.max(c).over(suffix),
+            "_prefix_lo": F.min(c).over(prefix), "_suffix_lo": F.min(c).over(suffix),
+        })
+    )
+    rs, rn = F.col("_running_sum"), F.col("_running_n")
+
+    def frame_total(rows: int) -> tuple[Column, Column]:
+        return (rs - F.coalesce(F.lag(rs, rows).over(by_date), F.lit(0)),
+                rn - F.coalesce(F.lag(rn, rows).over(by_date), F.lit(0)))
+
+    def extreme(prefix_col: str, suffix_col: str, pick) -> Column:
+        earlier = F.lag(F.col(suffix_col), year_rows - 1).over(by_date)
+        return pick(F.col(prefix_col), earlier)
+
+    s50, n50 = frame_total(short_rows)
+    s200, n200 = frame_total(long_rows)
+    return staged.withColumns({
+        "high_52w": from_cents(extreme("_prefix_hi", "_suffix_hi", F.greatest)),
+        "low_52w": from_cents(extreme("_prefix_lo", "_suffix_lo", F.least)),
+        "sma_50": mean_of_cents(s50, n50, schema.PRICE),
+        "sma_200": mean_of_cents(s200, n200, schema.PRICE),
+    }).drop("_block", "_running_sum", "_running_n", "_prefix_hi", "_suffix_hi",
+            "_prefix_lo", "_suffix_lo", "close_cents")
 
 
 def bronze_from_current(current: DataFrame, company_info: DataFrame,

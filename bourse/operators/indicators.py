@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bourse import schema
 from bourse.functions.columns import percent_of
-from bourse.operators.enrich import trailing
+from bourse.operators.enrich import cents, mean_of_cents, trailing
 
 BAND_ROWS = 10
 BAND_WIDTH = 1.5
@@ -41,8 +41,9 @@ def daily_metrics(df: DataFrame) -> DataFrame:
 
 
 def _bands(close: Column, frame: Window, width: float, fill: float | None) -> dict[str, Column]:
-    centre = F.avg(close).over(frame).cast(schema.RATIO)
-    spread = F.stddev_samp(close).over(frame)
+    c = cents(close)
+    centre = mean_of_cents(F.sum(c).over(frame), F.count(c).over(frame), schema.RATIO)
+    spread = F.stddev_samp(close.cast("double")).over(frame)
     upper = centre + F.lit(width) * spread
     lower = centre - F.lit(width) * spread
     if fill is not None:

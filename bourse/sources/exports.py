@@ -20,23 +20,31 @@ from bourse import schema
 from bourse.operators.landing import listed_companies
 
 FILE_SUFFIX = "_data.csv"
-# A comma that is followed by an even number of double quotes is outside quotes.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field, preceded by its comma: a double-quoted field (doubled quotes
+# inside) that ends at a comma or the line's end, else any run of non-commas.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 # A decimal number as written by the exporter: sign, digits, point, exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMERIC_COLUMNS = [c for c in schema.EXPORT_COLUMNS if c not in ("trade_date", "industry")]
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line (trailing carriage return dropped), still quoted."""
-    return F.split(F.regexp_replace(line, r"\r$", ""), _SPLIT_OUTSIDE_QUOTES, -1)
+    """Fields of a CSV line (trailing carriage return dropped), still quoted.
+
+    Commas inside double quotes do not split. The line is scanned once, left
+    to right: a comma is put in front so that every field, the first one
+    included, is a comma followed by its text.
+    """
+    text = F.concat(F.lit(","), F.regexp_replace(line, r"\r$", ""))
+    return F.regexp_extract_all(text, F.lit(_FIELD), 1)
 
 
 def unquote(fields: Column) -> Column:
     """Every field of an array without surrounding double quotes, doubled quotes undone."""
     def one(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
-        return F.when(f.rlike(r'(?s)^".*"$'), inner).otherwise(f)
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).otherwise(f)
     return F.transform(fields, one)
 
 

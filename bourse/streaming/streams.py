@@ -144,7 +144,7 @@ def maintain_market_daily(spark: SparkSession, source: DataFrame, table: str,
             return
         staging = f"{table}/_staging/daily-{batch_id}"
         _daily_for_months(spark, table, months, universe).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
+        (spark.read.parquet(staging).repartition("part").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(daily_path))
         remove_own(spark, staging)
 

@@ -6,9 +6,9 @@ micro-batch. Sinks are idempotent per batch:
 
 * current bars are upserted with :func:`bourse.plans.current_table.merge`
   (newest delivery wins, so replaying a batch changes nothing);
-* silver buckets and market-daily dates touched by a batch are recomputed
-  from the current bars, never adjusted by deltas, so a replay cannot double
-  count;
+* silver rows from each company's first changed date on, and the months
+  of market-daily touched by a batch, are recomputed from the current bars,
+  never adjusted by deltas, so a replay cannot double count;
 * the per-ticker fetch tally is a stateful streaming aggregation whose state
   lives in the checkpoint, written out whole each batch.
 
@@ -28,7 +28,7 @@ from bourse.operators.current import restrict_to_listed
 from bourse.operators.enrich import typed_bars
 from bourse.plans import current_table
 from bourse.plans.current_table import DEFAULT_BUCKETS
-from bourse.plans.refresh import read_silver, refresh_silver
+from bourse.plans.refresh import read_silver, refresh_with
 from bourse.plans.workspace import exists, is_dir, new_run_dir, remove_own
 from bourse.sources import tables
 
@@ -168,14 +168,14 @@ def maintain_silver_panel(spark: SparkSession, source: DataFrame, table: str,
                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Silver panel kept current from a landed-bars stream.
 
-    Each batch is merged into the current bars (by company bucket); the
-    touched buckets' silver rows are recomputed over whole company histories,
-    so a late or revised bar updates every frame that contains it.
+    Each batch is merged into the current bars; every affected company's
+    silver rows are recomputed from its first changed date on (with the rows
+    before it as frame context), so a late or revised bar updates every frame
+    that contains it.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parts = current_table.merge(spark, batch, table, "company", buckets,
-                                    skip_merged_fetches=False)
-        refresh_silver(spark, table, universe, company_info, parts, buckets)
+        refresh_with(spark, table, batch, universe, company_info, buckets,
+                     skip_merged_fetches=False)
 
     _run(source, f"{table}/_checkpoint", upsert)
     return read_silver(spark, table)

@@ -7,6 +7,7 @@ batch computation over all rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from frames import mismatches, spark_rows
@@ -57,22 +58,26 @@ def test_merge_log_skips_merged_fetches(spark, data_root, scratch):
     assert current_table.current_bars(spark, table).count() == latest_bars(bars).count()
 
 
-def test_incremental_refresh_equals_rebuild_and_leaves_other_buckets(spark, data_root, scratch):
+def test_incremental_refresh_equals_rebuild_and_leaves_earlier_months(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.01"
     table = f"{scratch}/panel"
     got = refresh.incremental_silver_refresh(spark, tables_dir, table=table)
     _, want = spark_rows(panel.silver_from_tables(spark, tables_dir))
     _, got_rows = spark_rows(got.select(*schema.SILVER_COLUMNS))
     assert mismatches(got_rows, want) == []
-    # Buckets that no new row touches keep their files.
+    # Merging a few old deliveries again rewrites only months from their date on.
     before = {p: sorted(os.listdir(f"{table}/silver/{p}")) for p in list_dirs(spark, f"{table}/silver")}
     bars = tables.bar_fetches(spark, tables_dir)
-    one = bars.where(F.col("ticker") == bars.select(F.min("ticker")).first()[0]).limit(3)
-    touched = refresh.refresh_with(spark, table, one, tables.universe(spark, tables_dir),
-                                   tables.company_info(spark, tables_dir), skip_merged_fetches=False)
+    ticker = bars.select(F.min("ticker")).first()[0]
+    one = bars.where((F.col("ticker") == ticker) & (F.col("trade_date") >= "2015-01-01")).limit(3)
+    first = one.select(F.min("trade_date")).first()[0]
+    refresh.refresh_with(spark, table, one, tables.universe(spark, tables_dir),
+                         tables.company_info(spark, tables_dir), skip_merged_fetches=False)
     after = {p: sorted(os.listdir(f"{table}/silver/{p}")) for p in list_dirs(spark, f"{table}/silver")}
     changed = {p for p in before if before[p] != after[p]}
-    assert changed <= {f"part={t}" for t in touched}
+    assert all(int(p.split("=")[1]) >= first.year * 100 + first.month for p in changed)
+    _, again = spark_rows(refresh.read_silver(spark, table).select(*schema.SILVER_COLUMNS))
+    assert mismatches(again, want) == []
 
 
 def test_streams_equal_batch_results_and_resume(spark, data_root, scratch):
@@ -127,3 +132,25 @@ def test_end_to_end_rerun_is_stable(spark, data_root, scratch):
     for name in ("growth", "best_days", "market_daily", "ingest_status", "bronze"):
         assert os.path.exists(f"{out}/{name}/_SUCCESS")
     assert any(d.startswith("company=") for d in os.listdir(f"{out}/exports"))
+
+
+def test_daily_append_rewrites_one_month(spark, data_root, scratch):
+    tables_dir = f"{data_root}/sf0.01"
+    table = f"{scratch}/panel"
+    bars = tables.bar_fetches(spark, tables_dir)
+    uni, info = tables.universe(spark, tables_dir), tables.company_info(spark, tables_dir)
+    refresh.refresh_with(spark, table, bars, uni, info)
+    # Made-up next-day bar for one listed ticker, plus an old delivery sent again.
+    last = latest_bars(bars).join(uni.select("ticker"), "ticker", "left_semi").orderBy(
+        F.desc("trade_date")).first()
+    next_day = spark.createDataFrame(
+        [(last.ticker, last.trade_date + dt.timedelta(days=1), 10.0, 11.0, 9.0, 10.5, 10.4, 100,
+          1, last.fetched_at + dt.timedelta(days=1))], schema.BAR_FETCHES_SCHEMA)
+    repeat = bars.where(F.col("ticker") == last.ticker).limit(5)
+    months = refresh.refresh_with(spark, table, next_day.unionByName(repeat), uni, info)
+    nd = last.trade_date + dt.timedelta(days=1)
+    assert months == [nd.year * 100 + nd.month]
+    everything = bars.unionByName(next_day)
+    _, want = spark_rows(panel.silver(everything, uni, info))
+    _, got = spark_rows(refresh.read_silver(spark, table).select(*schema.SILVER_COLUMNS))
+    assert mismatches(got, want) == []

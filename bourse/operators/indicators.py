@@ -72,7 +72,7 @@ def silver_from_bronze(bronze: DataFrame, rows: int = BAND_ROWS,
 
 
 def pooled_bollinger(silver: DataFrame, rows: int = BAND_ROWS, width: float = BAND_WIDTH,
-                     bucket_rows: int = 1 << 20) -> DataFrame:
+                     bucket_rows: int | None = None) -> DataFrame:
     """Bands over one frame running across all companies, ordered by (trade_date, company).
 
     A window without a partition key would pull the whole panel into one
@@ -85,11 +85,17 @@ def pooled_bollinger(silver: DataFrame, rows: int = BAND_ROWS, width: float = BA
     Positions are cut into buckets of ``bucket_rows``; the last ``rows - 1``
     rows of each bucket are copied into the next one, so every frame lies
     inside one bucket. The window then runs per bucket and the copies are
-    dropped. Each task holds at most ``bucket_rows + rows - 1`` rows.
+    dropped. Each task holds at most ``bucket_rows + rows - 1`` rows. By
+    default buckets hold the row total spread over the session's parallelism,
+    at most 2**20 rows (the total is one number read from the per-date counts).
     """
+    per_date = silver.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
+    if bucket_rows is None:
+        total = per_date.agg(F.sum("n")).first()[0] or 0
+        slots = silver.sparkSession.sparkContext.defaultParallelism
+        bucket_rows = min(1 << 20, max(1024, -(-total // slots)))
     if bucket_rows < rows:
         raise ValueError("bucket_rows must be at least the frame length")
-    per_date = silver.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
     offsets = per_date.select(
         "trade_date",
         (F.sum("n").over(Window.orderBy("trade_date")

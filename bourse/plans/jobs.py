@@ -25,7 +25,8 @@ START = date(2000, 1, 1)
 END = date(2024, 12, 15)
 
 
-def _t(spark: SparkSession, tables_dir: str):
+def _landed(spark: SparkSession, tables_dir: str):
+    """Landed bars, universe and company snapshot."""
     return (tables.bar_fetches(spark, tables_dir), tables.universe(spark, tables_dir),
             tables.company_info(spark, tables_dir))
 
@@ -41,7 +42,7 @@ def _publish(spark: SparkSession, df: DataFrame, path: str,
 def price_history(spark: SparkSession, tables_dir: str,
                   start: date | str = START, end: date | str = END) -> DataFrame:
     """Current bars of listed tickers in ``[start, end)``, values as landed."""
-    bars, uni, _ = _t(spark, tables_dir)
+    bars, uni, _ = _landed(spark, tables_dir)
     return current.price_history(bars, uni, start, end)
 
 
@@ -51,7 +52,7 @@ def latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    bars, uni, _ = _t(spark, tables_dir)
+    bars, uni, _ = _landed(spark, tables_dir)
     return landing.missing_tickers(uni, bars)
 
 
@@ -125,7 +126,7 @@ def extract_company_exports(spark: SparkSession, tables_dir: str,
     continue. Returns the enriched rows.
     """
     out_dir = out_dir or new_run_dir(spark, "extract_company_exports")
-    bars, uni, info = _t(spark, tables_dir)
+    bars, uni, info = _landed(spark, tables_dir)
     enriched = _publish(spark, panel.bronze(bars, uni, info), f"{out_dir}/bronze")
     csv_files.write_company_exports(enriched, f"{out_dir}/exports")
     write_parquet(landing.ingest_status(uni, tables.fetch_log(spark, tables_dir), bars),
@@ -172,7 +173,7 @@ def company_csv_roundtrip(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Write the enriched bars as per-company CSV exports and read the folder back."""
     out_dir = out_dir or new_run_dir(spark, "company_csv_roundtrip")
-    bars, uni, info = _t(spark, tables_dir)
+    bars, uni, info = _landed(spark, tables_dir)
     csv_files.write_company_exports(panel.bronze(bars, uni, info), f"{out_dir}/exports")
     return csv_files.read_company_exports(spark, f"{out_dir}/exports")
 
@@ -193,12 +194,14 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the silver panel, with the negative adj_close count before and after.
 
-    Bronze is written first; silver and the count are derived from it, so the
-    bars are deduplicated and enriched once.
+    Silver is written in one pass from the landed tables. The count before
+    the repair reads the unrepaired ``adj_close`` from the same lazy bronze
+    plan: it needs no rolling column, so Spark prunes the windows and only
+    deduplicates and joins.
     """
     out_dir = out_dir or new_run_dir(spark, "silver_panel")
-    bars, uni, info = _t(spark, tables_dir)
-    bronze = _publish(spark, panel.bronze(bars, uni, info), f"{out_dir}/bronze")
+    bars, uni, info = _landed(spark, tables_dir)
+    bronze = panel.bronze(bars, uni, info)
     silver = _publish(spark, indicators.silver_from_bronze(bronze), f"{out_dir}/silver")
     write_parquet(quality.negative_count(bronze, silver), f"{out_dir}/negative_count")
     return silver

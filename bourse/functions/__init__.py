@@ -6,7 +6,6 @@ from bourse.functions.columns import (
     listed_ticker,
     percent_of,
     to_decimal,
-    typed,
     utc_date,
     weekend,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "listed_ticker",
     "percent_of",
     "to_decimal",
-    "typed",
     "utc_date",
     "weekend",
 ]

@@ -52,11 +52,6 @@ def percent_of(numerator: Column, denominator: Column) -> Column:
     return (F.try_divide(numerator, denominator) * F.lit(100)).cast(schema.RATIO)
 
 
-def typed(df, columns: list[str], types: dict[str, T.DataType]):
-    """Select ``columns`` cast to ``types``, in that order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts

@@ -13,7 +13,7 @@ small and shuffles both sides otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
@@ -48,6 +48,26 @@ def unquote(fields: Column) -> Column:
     return F.transform(fields, one)
 
 
+def lines_from_folder(spark: SparkSession, path: str, pattern: str = f"*{FILE_SUFFIX}") -> DataFrame:
+    """Export files in a folder as (file_name, line_no, line) rows, one per line.
+
+    Each file is read whole (a company's export holds one line per trading
+    day, so its size is bounded by the calendar) and split into numbered
+    lines; files are spread over tasks. Only files matching ``pattern`` are
+    read, and a missing company file simply has no rows.
+    """
+    files = (spark.read.option("pathGlobFilter", pattern)
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"), "value"))
+    parts = files.select("file_name", F.split("value", "\n").alias("parts"))
+    lines = parts.select("file_name", F.size("parts").alias("n"),
+                         F.posexplode("parts").alias("pos", "line"))
+    # A final newline leaves one empty element after the last line.
+    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
+    return lines.where(~last_empty).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def export_files(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
     """Lines of the export files of listed companies, tagged with their company.
 

@@ -167,3 +167,19 @@ def test_union_feeds_keeps_every_row(spark, data_root):
     assert counts == {"exports": loaded.count(), "fetches": jobs.price_history(spark, tables_dir).count()}
     fetched = out.where(F.col("feed") == "fetches")
     assert fetched.where(F.col("industry").isNotNull() | F.col("sma_50").isNotNull()).count() == 0
+
+
+def test_folder_of_export_files_reads_like_the_lines(spark, data_root, scratch):
+    tables_dir = f"{data_root}/odd"
+    files = defaultdict(list)
+    for r in pq.read_table(f"{tables_dir}/export_lines.parquet").to_pylist():
+        files[r["file_name"]].append((r["line_no"], r["line"]))
+    os.makedirs(f"{scratch}/exports")
+    for name, lines in files.items():
+        with open(f"{scratch}/exports/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    from_folder = exports.lines_from_folder(spark, f"{scratch}/exports")
+    universe = tables.universe(spark, tables_dir)
+    got = exports.bronze_load(from_folder, universe)
+    want = exports.bronze_load(tables.export_lines(spark, tables_dir), universe)
+    assert mismatches(spark_rows(got)[1], spark_rows(want)[1]) == []

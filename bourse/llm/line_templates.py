@@ -50,7 +50,7 @@ def line_templates(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray]
     for s in range(SPANS):
         varying = np.add.reduceat(np.where((span == s) & (place >= LEADING), parts, np.uint64(0)), first)
         lines.append(line[first][long])
-        found.append(mixed((whole - varying)[long] + np.uint64(s + 1) * FACTOR))
+        found.append(mixed(mixed(whole - varying)[long] + np.uint64(s + 1)))
     return np.concatenate(lines), np.concatenate(found)
 
 

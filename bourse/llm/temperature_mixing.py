@@ -72,10 +72,13 @@ def mix(documents: DataFrame, most_passes: float | None = 2.0, entropy: float |
     words = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), r"\s+"))).otherwise(0)
     rows = documents.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("tokens"))
     sizes = {r["source"]: r["tokens"] for r in rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
-    plan = [(s, w, p, sizes[s], ceil(sizes[s] / block_tokens)) for s, (w, p)
-            in plan_passes(sizes, most_passes, entropy, budget).items()]
-    sources = documents.sparkSession.createDataFrame(
-        plan, "name string, weight double, passes double, size long, blocks long")
+    plan = [F.struct(F.lit(s).cast("string").alias("name"), F.lit(w).alias("weight"), F.lit(p).alias("passes"),
+                     F.lit(sizes[s]).alias("size"), F.lit(ceil(sizes[s] / block_tokens)).alias("blocks"))
+            for s, (w, p) in plan_passes(sizes, most_passes, entropy, budget).items()]
+    if not plan:
+        return rows.where("false").select("doc_id", "source", "tokens", F.lit(0.0).alias("weight"),
+                                          F.lit(0).alias("pass"), F.lit(0.0).alias("at"))
+    sources = documents.sparkSession.range(1).select(F.inline(F.array(*plan)))
     used = (rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0)))))
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "pass", F.lit(seed)), F.col("blocks"))))

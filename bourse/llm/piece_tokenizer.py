@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # how pieces write a space
 NO_PAIR = np.iinfo(np.int64).max
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 400_000
 BLOCK = 4096
 
 
@@ -217,27 +217,47 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def encode_array(texts: pa.Array, model: bytes) -> pa.ListArray:
+    ids, lengths = encoder(model).encode(texts.to_pylist())
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+
+
+def decode_array(lists: pa.ListArray, model: bytes) -> pa.Array:
+    v = encoder(model).vocabulary
+    return pa.array([None if x.values is None else decode_ids(v, x.values.to_numpy(zero_copy_only=False))
+                     for x in lists], pa.string())
+
+
+def in_parts(array: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    """Slices of a batch, so that working memory doesn't follow the batch size."""
+    for at in range(0, max(len(array), 1), rows):
+        yield array.slice(at, rows)
+
+
 def encode(text: Column | str, model: bytes) -> Column:
     """Ids of each text as array<int>, without begin or end ids; none for null and empty texts."""
     @F.arrow_udf("array<int>")
-    def encode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = []
-            for at in range(0, len(texts), 500):
-                ids, lengths = encoder(model).encode(texts[at:at + 500].to_pylist())
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([encode_array(part, model) for part in in_parts(texts)])
     return encode_batch(text)
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
     """The text of each array of ids; null stays null."""
     @F.arrow_udf("string")
-    def decode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            v = encoder(model).vocabulary
-            values = [None if x.values is None else decode_ids(v, x.values.to_numpy(zero_copy_only=False))
-                      for x in lists]
-            yield pa.array(values, pa.string())
+    def decode_batch(lists: pa.Array) -> pa.Array:
+        return decode_array(lists, model)
     return decode_batch(ids)
+
+
+def round_trip(text: Column | str, model: bytes) -> Column:
+    """Struct of ``ids`` and of the text ``decoded`` from them, in one pass over the data."""
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code_batch(texts: pa.Array) -> pa.Array:
+        coded = []
+        for part in in_parts(texts):
+            ids = encode_array(part, model)
+            coded.append(pa.StructArray.from_arrays([ids, decode_array(ids, model)], names=["ids", "decoded"]))
+        return pa.concat_arrays(coded)
+    return code_batch(text)

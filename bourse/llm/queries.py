@@ -11,7 +11,7 @@ from bourse.llm.chosen_path_join import near_duplicates
 from bourse.llm.external_shuffle import row_size, shard_of, shuffle_into_shards
 from bourse.llm.lattice_neighbours import near_vectors
 from bourse.llm.line_templates import drop_recurring_lines
-from bourse.llm.piece_tokenizer import decode, encode, read_model
+from bourse.llm.piece_tokenizer import read_model, round_trip
 from bourse.llm.subword_classifier import fit, quality_score
 from bourse.llm.temperature_mixing import mix
 from bourse.llm.text_density import extract_main_text
@@ -51,8 +51,7 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids (decimal, joined by commas) and of the decoded text."""
-    model = tokenizer_model()
-    coded = documents.select("doc_id", encode("text", model).alias("ids")).withColumn("decoded", decode("ids", model))
+    coded = documents.select("doc_id", round_trip("text", tokenizer_model()).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

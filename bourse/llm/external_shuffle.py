@@ -51,7 +51,7 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 40, bucket_bytes: in
     gathered = (scattered.repartition(shards * buckets, "shard", "bucket").sortWithinPartitions("shard", "bucket", "order")
                 .groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows")))
     shuffled = gathered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
-    written = saved(shuffled, "shards", partition_by=["shard"])
+    written = saved(shuffled, "shards", partition_by=["shard"], compression="zstd")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (written.groupBy("shard", "bucket").agg(F.count("*").alias("size"))
               .select("shard", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start")))

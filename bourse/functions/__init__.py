@@ -1,21 +0,0 @@
-"""Column expressions shared by the operators; all are Spark built-ins."""
-
-from bourse.functions.columns import (
-    company_of,
-    is_missing,
-    listed_ticker,
-    percent_of,
-    to_decimal,
-    utc_date,
-    weekend,
-)
-
-__all__ = [
-    "company_of",
-    "is_missing",
-    "listed_ticker",
-    "percent_of",
-    "to_decimal",
-    "utc_date",
-    "weekend",
-]

@@ -66,8 +66,11 @@ def with_portfolio_share(growth_df: DataFrame) -> DataFrame:
     and inlines it, so no join is needed.
     """
     total = growth_df.agg(F.sum("present_value").alias("t")).scalar()
-    share = F.round(F.try_divide(F.col("present_value") * F.lit(100), total), 1)
-    return growth_df.withColumn("share_pct", share.cast(schema.SHARE))
+    # Tenths of a percent, half-up, by whole division: the quotient is rounded only once.
+    doubled = F.abs(F.nullif(total, F.lit(0))) * 2
+    tenths = F.call_function("div", F.abs("present_value") * 2000 + F.abs(total), doubled)
+    share = F.signum(F.col("present_value").cast("double")) * F.signum(total.cast("double")) * tenths
+    return growth_df.withColumn("share_pct", (share.cast("decimal(20,0)") / 10).cast(schema.SHARE))
 
 
 

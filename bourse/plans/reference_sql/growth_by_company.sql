@@ -18,7 +18,7 @@ valued AS (
 total AS (SELECT sum(pv) AS t FROM valued),
 shares AS (
   SELECT v.*, CASE WHEN t <> 0 AND pv IS NOT NULL
-                   THEN sign(pv) * sign(t) * ((2 * abs(pv) * 100000000 + abs(t)) // (2 * abs(t))) END AS q6s
+                   THEN sign(pv) * sign(t) * ((2 * abs(pv) * 1000 + abs(t)) // (2 * abs(t))) END AS tenths
   FROM valued v CROSS JOIN total
 ),
 growth_report AS (
@@ -27,6 +27,6 @@ growth_report AS (
     CAST(CAST(f AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS final_price,
     CAST(CAST(gp AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS pct_growth,
     CAST(CAST(pv AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS present_value,
-    CAST(CAST(sign(q6s) * ((2 * abs(q6s) + 100000) // 200000) AS DECIMAL(38,0)) * 0.1 AS DECIMAL(38,1)) AS share_pct
+    CAST(CAST(tenths AS DECIMAL(38,0)) * 0.1 AS DECIMAL(38,1)) AS share_pct
   FROM shares
 )

@@ -31,6 +31,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/bourse/{job}/{uuid.uuid4().hex}"
 
 
+def new_scratch(table: str) -> str:
+    """A fresh folder beside a table's data, for one step's intermediate rows."""
+    return f"{table.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,6 +47,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

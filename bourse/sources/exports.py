@@ -20,9 +20,9 @@ from bourse import schema
 from bourse.operators.landing import listed_companies
 
 FILE_SUFFIX = "_data.csv"
-# One field, preceded by its comma: a double-quoted field (doubled quotes
-# inside) that ends at a comma or the line's end, else any run of non-commas.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field, preceded by its comma: plain and double-quoted stretches; an open quote reaches the
+# line's end. Possessive quantifiers keep the matcher from recursing on long fields.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 # A decimal number as written by the exporter: sign, digits, point, exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMERIC_COLUMNS = [c for c in schema.EXPORT_COLUMNS if c not in ("trade_date", "industry")]

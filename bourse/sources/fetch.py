@@ -65,22 +65,23 @@ def _run_fetches(fetcher: Fetcher) -> Callable[[Iterator[pd.DataFrame]], Iterato
         for requests in batches:
             for req in requests.itertuples(index=False):
                 started = dt.datetime.now(dt.timezone.utc)
-                bars, error = None, None
+                n, out, error = 0, None, None
                 try:
                     bars = fetcher(req.ticker, req.requested_start, req.requested_end)
+                    if bars is not None and len(bars):
+                        out = _complete(pd.DataFrame({
+                            "kind": "bar", "ticker": req.ticker,
+                            "trade_date": pd.to_datetime(bars["trade_date"]).dt.date,
+                            **{c: bars[c].astype("float64") for c in _BAR_FIELDS},
+                            "volume": bars["volume"].astype("Int64"),
+                            "fetch_id": req.fetch_id, "fetched_at": started,
+                        }))
+                        n = len(out)
                 except Exception:
                     error = traceback.format_exc()
                 finished = dt.datetime.now(dt.timezone.utc)
-                n = 0 if bars is None else len(bars)
                 if n:
-                    out = pd.DataFrame({
-                        "kind": "bar", "ticker": req.ticker,
-                        "trade_date": pd.to_datetime(bars["trade_date"]).dt.date,
-                        **{c: bars[c].astype("float64") for c in _BAR_FIELDS},
-                        "volume": bars["volume"].astype("Int64"),
-                        "fetch_id": req.fetch_id, "fetched_at": started,
-                    })
-                    yield _complete(out)
+                    yield out
                 status = "error" if error else ("ok" if n else "empty")
                 yield _complete(pd.DataFrame([{
                     "kind": "log", "ticker": req.ticker, "fetch_id": req.fetch_id,

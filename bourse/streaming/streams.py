@@ -29,7 +29,8 @@ from bourse.operators.enrich import typed_bars
 from bourse.plans import current_table
 from bourse.plans.current_table import DEFAULT_BUCKETS
 from bourse.plans.refresh import read_silver, refresh_with
-from bourse.plans.workspace import exists, is_dir, new_run_dir, remove_own
+from bourse.plans.partition_swap import finish_replacements, replace_partitions
+from bourse.plans.workspace import is_complete, is_dir, new_run_dir
 from bourse.sources import tables
 
 
@@ -142,14 +143,11 @@ def maintain_market_daily(spark: SparkSession, source: DataFrame, table: str,
         months = current_table.merge(spark, batch, table, "month", skip_merged_fetches=False)
         if not months:
             return
-        staging = f"{table}/_staging/daily-{batch_id}"
-        _daily_for_months(spark, table, months, universe).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).repartition("part").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(daily_path))
-        remove_own(spark, staging)
+        replace_partitions(spark, _daily_for_months(spark, table, months, universe), daily_path)
 
     _run(source, f"{table}/_checkpoint", upsert)
-    if not exists(spark, daily_path):
+    finish_replacements(spark, daily_path)
+    if not is_complete(spark, daily_path):
         return spark.createDataFrame([], "trade_date date, avg_volatility_pct decimal(38,10), "
                                          "avg_daily_pct_change decimal(38,10)")
     return spark.read.parquet(daily_path).drop("part")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from glob import glob
 
 from frames import mismatches, spark_rows
 from pyspark.sql import functions as F
@@ -125,10 +126,10 @@ def test_end_to_end_rerun_is_stable(spark, data_root, scratch):
     tables_dir = f"{data_root}/sf0.001"
     out = f"{scratch}/e2e"
     _, first = spark_rows(refresh.end_to_end_refresh(spark, tables_dir, out))
-    stamp = os.path.getmtime(f"{out}/silver/_SUCCESS")
+    stamp = os.path.getmtime(glob(f"{out}/*/silver/_SUCCESS")[0])
     _, second = spark_rows(refresh.end_to_end_refresh(spark, tables_dir, out))
     assert mismatches(first, second) == []
-    assert os.path.getmtime(f"{out}/silver/_SUCCESS") == stamp
+    assert os.path.getmtime(glob(f"{out}/*/silver/_SUCCESS")[0]) == stamp
     for name in ("growth", "best_days", "market_daily", "ingest_status", "bronze"):
         assert os.path.exists(f"{out}/{name}/_SUCCESS")
     assert any(d.startswith("company=") for d in os.listdir(f"{out}/exports"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.operators import current, indicators, landing, quality, reports
+from bourse.operators import current, indicators, landing, performance, quality, reports
 from bourse.operators.enrich import typed_bars
 from bourse.plans import panel
 from bourse.plans.workspace import new_run_dir, write_parquet
@@ -314,3 +314,25 @@ def approx_pct_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def bollinger_pooled(spark: SparkSession, tables_dir: str, bucket_rows: int | None = None) -> DataFrame:
     return indicators.pooled_bollinger(_silver(spark, tables_dir), bucket_rows=bucket_rows)
+
+
+# ---- risk and return ----------------------------------------------------------
+
+def growth_by_industry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.growth_by_industry(growth_report(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.rolling_volatility(_silver(spark, tables_dir))
+
+
+def drawdown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.drawdown_report(_silver(spark, tables_dir))
+
+
+def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.monthly_bars(_silver(spark, tables_dir))
+
+
+def investment_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.investment_vs_benchmark(_silver(spark, tables_dir))

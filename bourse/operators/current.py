@@ -2,10 +2,11 @@
 
 A fetch repeats recent days, so one ticker-day can land many times. The
 current bar is the row with the latest ``fetched_at``, then the largest
-``fetch_id``. It is computed with one hash aggregation keyed on
+``fetch_id``. It is computed with one aggregation keyed on
 ``(ticker, trade_date)``: Spark reduces each map partition before the shuffle
 (partial aggregation), so a heavily polled ticker costs no more than its
-distinct days, and no ticker-day is ever sorted as a whole.
+distinct days. The newest row is a maximum over structs, for which Spark sorts
+each partition.
 """
 
 from __future__ import annotations

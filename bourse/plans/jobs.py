@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
@@ -194,16 +194,16 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the silver panel, with the negative adj_close count before and after.
 
-    Silver is written in one pass from the landed tables. The count before
-    the repair reads the unrepaired ``adj_close`` from the same lazy bronze
-    plan: it needs no rolling column, so Spark prunes the windows and only
-    deduplicates and joins.
+    The landed tables are read once: both counts are taken while silver is written.
     """
     out_dir = out_dir or new_run_dir(spark, "silver_panel")
     bars, uni, info = _landed(spark, tables_dir)
-    bronze = panel.bronze(bars, uni, info)
-    silver = _publish(spark, indicators.silver_from_bronze(bronze), f"{out_dir}/silver")
-    write_parquet(quality.negative_count(bronze, silver), f"{out_dir}/negative_count")
+    before, after = Observation("before"), Observation("after")
+    negative = F.count_if(F.col("adj_close") < 0).alias("rows")
+    bronze = panel.bronze(bars, uni, info).observe(before, negative)
+    silver = _publish(spark, indicators.silver_from_bronze(bronze).observe(after, negative), f"{out_dir}/silver")
+    counts = spark.range(1).select(F.lit(before.get["rows"]).alias("before"), F.lit(after.get["rows"]).alias("after"))
+    write_parquet(counts, f"{out_dir}/negative_count")
     return silver
 
 

@@ -58,6 +58,11 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
+def trade_month(d: Column | str = "trade_date") -> Column:
+    """Year and month of a date as one number, e.g. 202403."""
+    return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
 def weekend(d: Column | str) -> Column:
     """True for Saturdays and Sundays."""
     col = F.col(d) if isinstance(d, str) else d

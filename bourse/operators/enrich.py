@@ -23,6 +23,8 @@ DEFAULT_SHARES = 1
 YEAR_ROWS = 252
 SHORT_AVERAGE_ROWS = 50
 LONG_AVERAGE_ROWS = 200
+# Closes below this sum up in 64-bit cents over any history; larger ones are summed as decimals.
+LARGE_PRICE = 10 ** 12
 
 
 def trailing(rows: int, by: str = "company", order: str = "trade_date") -> Window:
@@ -62,27 +64,30 @@ def market_cap(close: Column, shares: Column) -> Column:
 
 
 def cents(price: Column) -> Column:
-    """A decimal(38,2) price as exact integer cents (``bigint``).
+    """A decimal(38,2) price as exact integer cents (``bigint``); NULL from ``LARGE_PRICE`` on.
 
     Window frames over ``bigint`` run on primitive values; over
     ``decimal(38,2)`` every step allocates a big decimal.
     """
-    return (price * F.lit(100)).cast("bigint")
+    return F.when(F.abs(price) < LARGE_PRICE, (price * F.lit(100)).cast("bigint"))
 
 
-def from_cents(c: Column, data_type=schema.PRICE) -> Column:
-    return (c.cast("decimal(20,0)") / F.lit(100)).cast(data_type)
+def beyond_cents(price: Column) -> Column:
+    """The rare prices that ``cents`` leaves out, as decimals; NULL for all others."""
+    return F.when(F.abs(price) >= LARGE_PRICE, price)
 
 
-def mean_of_cents(total: Column, n: Column, data_type) -> Column:
-    """Mean of ``n`` cent values summing to ``total``, rounded half-up into ``data_type``.
+def mean_of_closes(total: Column, large: Column, n: Column, data_type) -> Column:
+    """Mean of ``n`` closes, rounded half-up into ``data_type``.
 
-    Decimal division rounds the quotient half-up to 6 places first; for frames
-    shorter than a million rows that cannot move a later half-up rounding.
-    NULL when the frame holds no value.
+    ``total`` sums their cents and ``large`` the closes beyond cents; either is
+    NULL when there are none. Decimal division rounds the quotient half-up to
+    6 places first; for frames shorter than a million rows that cannot move a
+    later half-up rounding. NULL when the frame holds no value.
     """
-    return F.when(n > 0, (total.cast("decimal(20,0)") / (n * F.lit(100)).cast("decimal(20,0)"))
-                  .cast(data_type))
+    usual = total.cast("decimal(20,0)") / (n * F.lit(100)).cast("decimal(20,0)")
+    exact = (large + F.coalesce(total, F.lit(0)).cast("decimal(20,0)") / F.lit(100)) / n
+    return F.when(n > 0, F.when(F.coalesce(large, F.lit(0)) == 0, usual.cast(data_type)).otherwise(exact.cast(data_type)))
 
 
 def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
@@ -93,10 +98,10 @@ def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
     A NULL close holds a slot in a frame but is ignored by the aggregate; a
     frame without closes gives NULL. Averages round half-up to 2 places.
 
-    Every metric costs O(1) per row whatever the frame length, computed on
-    exact integer cents:
+    Every metric costs O(1) per row whatever the frame length:
 
-    * averages are running totals minus the running totals ``rows`` rows back;
+    * averages are running totals of exact integer cents minus the running totals
+      ``rows`` rows back;
     * extremes use blocks of ``year_rows`` rows per company: the frame ending
       at row ``i`` starts at ``j = i - year_rows + 1`` and spans at most two
       blocks, so its maximum is the larger of the suffix maximum of ``j``'s
@@ -104,7 +109,7 @@ def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
 
     All windows partition by company, so the plan keeps the single shuffle.
     """
-    c = F.col("close_cents")
+    c, price = F.col("close_cents"), F.col("_price")
     by_date = Window.partitionBy("company").orderBy("trade_date")
     running = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Prefix and suffix extremes are both running aggregates (the suffix one
@@ -115,36 +120,36 @@ def rolling_metrics(df: DataFrame, year_rows: int = YEAR_ROWS,
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     staged = (
-        df.withColumn("close_cents", cents(F.col("close")))
+        df.withColumns({"close_cents": cents(F.col("close")), "_large": beyond_cents(F.col("close")),
+                        "_price": F.col("close").cast("double")})
         .withColumns({
             "_block": F.floor((F.row_number().over(by_date) - 1) / F.lit(year_rows)),
             "_running_sum": F.sum(c).over(running),
-            "_running_n": F.count(c).over(running),
+            "_running_large": F.sum("_large").over(running),
+            "_running_n": F.count("close").over(running),
         })
         .withColumns({
-            "_prefix_hi": F.max(c).over(prefix), "_suffix_hi": F.max(c).over(suffix),
-            "_prefix_lo": F.min(c).over(prefix), "_suffix_lo": F.min(c).over(suffix),
+            "_prefix_hi": F.max(price).over(prefix), "_suffix_hi": F.max(price).over(suffix),
+            "_prefix_lo": F.min(price).over(prefix), "_suffix_lo": F.min(price).over(suffix),
         })
     )
-    rs, rn = F.col("_running_sum"), F.col("_running_n")
+    sums = [F.col("_running_sum"), F.col("_running_large"), F.col("_running_n")]
 
-    def frame_total(rows: int) -> tuple[Column, Column]:
-        return (rs - F.coalesce(F.lag(rs, rows).over(by_date), F.lit(0)),
-                rn - F.coalesce(F.lag(rn, rows).over(by_date), F.lit(0)))
+    def frame_mean(rows: int) -> Column:
+        totals = [s - F.coalesce(F.lag(s, rows).over(by_date), F.lit(0)) for s in sums]
+        return mean_of_closes(*totals, schema.PRICE)
 
     def extreme(prefix_col: str, suffix_col: str, pick) -> Column:
         earlier = F.lag(F.col(suffix_col), year_rows - 1).over(by_date)
         return pick(F.col(prefix_col), earlier)
 
-    s50, n50 = frame_total(short_rows)
-    s200, n200 = frame_total(long_rows)
     return staged.withColumns({
-        "high_52w": from_cents(extreme("_prefix_hi", "_suffix_hi", F.greatest)),
-        "low_52w": from_cents(extreme("_prefix_lo", "_suffix_lo", F.least)),
-        "sma_50": mean_of_cents(s50, n50, schema.PRICE),
-        "sma_200": mean_of_cents(s200, n200, schema.PRICE),
+        "high_52w": extreme("_prefix_hi", "_suffix_hi", F.greatest).cast(schema.PRICE),
+        "low_52w": extreme("_prefix_lo", "_suffix_lo", F.least).cast(schema.PRICE),
+        "sma_50": frame_mean(short_rows),
+        "sma_200": frame_mean(long_rows),
     }).drop("_block", "_running_sum", "_running_n", "_prefix_hi", "_suffix_hi",
-            "_prefix_lo", "_suffix_lo", "close_cents")
+            "_prefix_lo", "_suffix_lo", "_running_large", "_large", "_price", "close_cents")
 
 
 def bronze_from_current(current: DataFrame, company_info: DataFrame,

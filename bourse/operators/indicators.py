@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.functions.columns import percent_of
-from bourse.operators.enrich import cents, mean_of_cents, trailing
+from bourse.functions.columns import percent_of, trade_month
+from bourse.operators.enrich import beyond_cents, cents, mean_of_closes, trailing
 
 BAND_ROWS = 10
 BAND_WIDTH = 1.5
@@ -41,8 +41,8 @@ def daily_metrics(df: DataFrame) -> DataFrame:
 
 
 def _bands(close: Column, frame: Window, width: float, fill: float | None) -> dict[str, Column]:
-    c = cents(close)
-    centre = mean_of_cents(F.sum(c).over(frame), F.count(c).over(frame), schema.RATIO)
+    centre = mean_of_closes(F.sum(cents(close)).over(frame), F.sum(beyond_cents(close)).over(frame),
+                            F.count(close).over(frame), schema.RATIO)
     spread = F.stddev_samp(close.cast("double")).over(frame)
     upper = centre + F.lit(width) * spread
     lower = centre - F.lit(width) * spread
@@ -71,43 +71,39 @@ def silver_from_bronze(bronze: DataFrame, rows: int = BAND_ROWS,
                            for c in schema.SILVER_COLUMNS])
 
 
+def _total_before(order: Window) -> Column:
+    return F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def pooled_bollinger(silver: DataFrame, rows: int = BAND_ROWS, width: float = BAND_WIDTH,
-                     bucket_rows: int | None = None) -> DataFrame:
+                     bucket_rows: int = 1 << 16) -> DataFrame:
     """Bands over one frame running across all companies, ordered by (trade_date, company).
 
     A window without a partition key would pull the whole panel into one
     task. Instead every row gets its global position in the sequence:
 
-    1. rows per trade date (a table bounded by the calendar) and a running
-       total over it give each date's offset;
-    2. ``row_number`` within the date, by company, adds the position inside it.
+    1. rows are counted per trade date and first letters of the company;
+       running totals of these counts, taken month by month, give each such
+       group's offset. The counts are bounded by the calendar and the alphabet;
+    2. ``row_number`` within the group, by company, adds the position inside it.
 
     Positions are cut into buckets of ``bucket_rows``; the last ``rows - 1``
     rows of each bucket are copied into the next one, so every frame lies
     inside one bucket. The window then runs per bucket and the copies are
-    dropped. Each task holds at most ``bucket_rows + rows - 1`` rows. By
-    default buckets hold the row total spread over the session's parallelism,
-    at most 2**20 rows (the total is one number read from the per-date counts).
+    dropped. Each task holds at most ``bucket_rows + rows - 1`` rows.
     """
-    per_date = silver.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
-    if bucket_rows is None:
-        total = per_date.agg(F.sum("n")).first()[0] or 0
-        slots = silver.sparkSession.sparkContext.defaultParallelism
-        bucket_rows = min(1 << 20, max(1024, -(-total // slots)))
     if bucket_rows < rows:
         raise ValueError("bucket_rows must be at least the frame length")
-    offsets = per_date.select(
-        "trade_date",
-        (F.sum("n").over(Window.orderBy("trade_date")
-                         .rowsBetween(Window.unboundedPreceding, -1))).alias("offset"),
-    ).fillna(0, subset=["offset"])
-    within = F.row_number().over(Window.partitionBy("trade_date").orderBy("company")) - 1
-    numbered = (
-        silver.select("company", "trade_date", "close")
-        .withColumn("within", within)
-        .join(F.broadcast(offsets), "trade_date")
-        .withColumn("pos", F.col("offset") + F.col("within"))
-    )
+    group = ["trade_date", "letters"]
+    panel = silver.select("company", "trade_date", "close", F.substring("company", 1, 2).alias("letters"))
+    counts = panel.groupBy(*group).agg(F.count("*").alias("n")).withColumn("month", trade_month())
+    months = counts.groupBy("month").agg(F.sum("n").alias("n")).select(
+        "month", _total_before(Window.orderBy("month")).alias("month_offset"))
+    offsets = counts.withColumn(
+        "within_month", _total_before(Window.partitionBy("month").orderBy(*group))).join(months, "month").select(
+        *group, (F.col("month_offset") + F.col("within_month")).alias("offset"))
+    numbered = panel.join(offsets, group).withColumn(
+        "pos", F.col("offset") + F.row_number().over(Window.partitionBy(*group).orderBy("company")) - 1)
     bucket = F.floor(F.col("pos") / F.lit(bucket_rows))
     halo = (F.col("pos") % F.lit(bucket_rows)) >= F.lit(bucket_rows - (rows - 1))
     copies = numbered.where(halo).withColumns({"bucket": bucket + 1, "copy": F.lit(True)})

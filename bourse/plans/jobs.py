@@ -312,8 +312,8 @@ def approx_pct_change_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.pct_change_quantiles(_silver(spark, tables_dir))
 
 
-def bollinger_pooled(spark: SparkSession, tables_dir: str, bucket_rows: int | None = None) -> DataFrame:
-    return indicators.pooled_bollinger(_silver(spark, tables_dir), bucket_rows=bucket_rows)
+def bollinger_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return indicators.pooled_bollinger(_silver(spark, tables_dir))
 
 
 # ---- risk and return ----------------------------------------------------------

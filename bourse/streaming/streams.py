@@ -23,11 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.functions.columns import percent_of
+from bourse.functions.columns import percent_of, trade_month
 from bourse.operators.current import restrict_to_listed
 from bourse.operators.enrich import typed_bars
 from bourse.plans import current_table
-from bourse.plans.current_table import DEFAULT_BUCKETS
 from bourse.plans.refresh import read_silver, refresh_with
 from bourse.plans.partition_swap import finish_replacements, replace_partitions
 from bourse.plans.workspace import is_complete, is_dir, new_run_dir
@@ -73,11 +72,10 @@ def _run(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "appen
     q.awaitTermination()
 
 
-def maintain_latest_bars(spark: SparkSession, source: DataFrame, table: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def maintain_latest_bars(spark: SparkSession, source: DataFrame, table: str) -> DataFrame:
     """Upsert every micro-batch of ``source`` into the current-bars table at ``table``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current_table.merge(spark, batch, table, "company", buckets, skip_merged_fetches=False)
+        current_table.merge(spark, batch, table, skip_merged_fetches=False)
     _run(source, f"{table}/_checkpoint", upsert)
     return current_table.current_bars(spark, table)
 
@@ -124,7 +122,7 @@ def _daily_for_months(spark: SparkSession, table: str, months: list[int],
     return listed.groupBy("trade_date").agg(
         F.avg(percent_of(h - lo, o)).cast(schema.DAILY_MEAN).alias("avg_volatility_pct"),
         F.avg(percent_of(c - o, o)).cast(schema.DAILY_MEAN).alias("avg_daily_pct_change"),
-    ).withColumn("part", (F.year("trade_date") * 100 + F.month("trade_date")).cast("int"))
+    ).withColumn("part", trade_month())
 
 
 def maintain_market_daily(spark: SparkSession, source: DataFrame, table: str,
@@ -140,7 +138,7 @@ def maintain_market_daily(spark: SparkSession, source: DataFrame, table: str,
     # volatility), so no company history is needed: the month holds all inputs.
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        months = current_table.merge(spark, batch, table, "month", skip_merged_fetches=False)
+        months = current_table.merge(spark, batch, table, skip_merged_fetches=False)
         if not months:
             return
         replace_partitions(spark, _daily_for_months(spark, table, months, universe), daily_path)
@@ -162,8 +160,7 @@ def stream_market_daily(spark: SparkSession, tables_dir: str,
 
 
 def maintain_silver_panel(spark: SparkSession, source: DataFrame, table: str,
-                          universe: DataFrame, company_info: DataFrame,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                          universe: DataFrame, company_info: DataFrame) -> DataFrame:
     """Silver panel kept current from a landed-bars stream.
 
     Each batch is merged into the current bars; every affected company's
@@ -172,7 +169,7 @@ def maintain_silver_panel(spark: SparkSession, source: DataFrame, table: str,
     that contains it.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        refresh_with(spark, table, batch, universe, company_info, buckets,
+        refresh_with(spark, table, batch, universe, company_info,
                      skip_merged_fetches=False)
 
     _run(source, f"{table}/_checkpoint", upsert)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bourse import schema
 from bourse.operators.reports import with_portfolio_share
-from bourse.plans import current_table, partition_swap, refresh
+from bourse.plans import current_table, panel, partition_swap, refresh
 from bourse.sources import fetch
 from bourse.sources.exports import split_fields, unquote
 from bourse.sources.tables import table_path
@@ -41,17 +42,17 @@ def test_a_fetch_that_lands_in_parts_is_merged_whole(spark, scratch, parts):
 
 
 def test_a_partition_lost_by_a_stop_is_restored(spark, scratch, monkeypatch):
-    current_table.merge(spark, _bars(spark, range(60)), scratch, by="month")
+    current_table.merge(spark, _bars(spark, range(60)), scratch)
     whole = _rows(current_table.current_bars(spark, scratch))
 
     def stop(*_):
         raise KeyboardInterrupt
     monkeypatch.setattr(partition_swap, "_apply", stop)
     with pytest.raises(KeyboardInterrupt):
-        current_table.merge(spark, _bars(spark, [3], fetch_id=2), scratch, by="month")
+        current_table.merge(spark, _bars(spark, [3], fetch_id=2), scratch)
     monkeypatch.undo()
     shutil.rmtree(f"{current_table.bars_path(scratch)}/part=202401")  # the state a stopped overwrite leaves
-    current_table.merge(spark, _bars(spark, [3], fetch_id=2), scratch, by="month")
+    current_table.merge(spark, _bars(spark, [3], fetch_id=2), scratch)
     found = _rows(current_table.current_bars(spark, scratch))
     assert len(found) == len(whole) == 60
     assert [r[:2] for r in found] == [r[:2] for r in whole]
@@ -107,3 +108,41 @@ def test_portfolio_share_is_rounded_once(spark):
     values = spark.createDataFrame([("10.00",), ("19990.01",)], "v string").select(
         F.col("v").cast("decimal(38,2)").alias("present_value"))
     assert sorted(str(r.share_pct) for r in with_portfolio_share(values).collect()) == ["0.0", "100.0"]
+
+
+def test_a_huge_price_keeps_all_metrics_exact(spark):
+    universe = spark.createDataFrame([("AAA.BO",)], "ticker string")
+    info = spark.createDataFrame([("AAA.BO", "Steel", 5)], "ticker string, industry string, shares_outstanding long")
+    bars = _bars(spark, range(300)).withColumn(
+        "close", F.when(F.dayofyear("trade_date") == 10, 1e17).otherwise(F.col("close")))
+    rows = panel.silver(bars, universe, info).orderBy("trade_date").collect()
+    assert [str(rows[i].high_52w) for i in (8, 9, 260, 261)] == ["10.00", "100000000000000000.00", "100000000000000000.00", "10.00"]
+    assert str(rows[9].sma_50) == "10000000000000009.00" and str(rows[59].sma_50) == "10.00" == str(rows[299].sma_200)
+    assert str(rows[18].band_sma) == "10000000000000009.000000" and str(rows[19].band_sma) == "10.000000"
+
+
+def test_one_day_batch_rewrites_recent_months_only(spark, scratch):
+    """Bars and silver of all companies; one large month is written by several tasks."""
+    def bars(days, fetch_id):
+        one = _bars(spark, days, fetch_id)
+        return one.crossJoin(spark.range(400).withColumn("name", F.format_string("C%03d.BO", "id"))).select(
+            F.col("name").alias("ticker"), *schema.CURRENT_BAR_COLUMNS[1:])
+    universe = spark.range(400).select(F.format_string("C%03d.BO", "id").alias("ticker"))
+    info = spark.createDataFrame([], "ticker string, industry string, shares_outstanding long")
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    usual = {name: spark.conf.get(name) for name in sizes}
+    for name in sizes:
+        spark.conf.set(name, "16k")
+    refresh.refresh_with(spark, scratch, bars(range(150), 1), universe, info)
+    for name in sizes:
+        spark.conf.set(name, usual[name])
+    files = {t: {p.parent.name: set() for p in Path(scratch, t).glob("part=*/*.parquet")} for t in ("bars", "silver")}
+
+    def listed():
+        return {t: {m: {p.name for p in Path(scratch, t, m).glob("*.parquet")} for m in files[t]} for t in files}
+    before = listed()
+    assert len(before["bars"]["part=202401"]) > 1
+    refresh.refresh_with(spark, scratch, bars([149], 2).withColumn("close", F.lit(12.0)), universe, info)
+    after = listed()
+    for t in files:
+        assert {m for m in files[t] if before[t][m] != after[t][m]} == {"part=202405"}

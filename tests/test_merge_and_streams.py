@@ -130,9 +130,10 @@ def test_end_to_end_rerun_is_stable(spark, data_root, scratch):
     _, second = spark_rows(refresh.end_to_end_refresh(spark, tables_dir, out))
     assert mismatches(first, second) == []
     assert os.path.getmtime(glob(f"{out}/*/silver/_SUCCESS")[0]) == stamp
+    [run] = glob(f"{out}/*")  # one folder per state of the landed tables
     for name in ("growth", "best_days", "market_daily", "ingest_status", "bronze"):
-        assert os.path.exists(f"{out}/{name}/_SUCCESS")
-    assert any(d.startswith("company=") for d in os.listdir(f"{out}/exports"))
+        assert os.path.exists(f"{run}/{name}/_SUCCESS")
+    assert any(d.startswith("company=") for d in os.listdir(f"{run}/exports"))
 
 
 def test_daily_append_rewrites_one_month(spark, data_root, scratch):

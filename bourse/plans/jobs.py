@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.operators import current, indicators, landing, performance, quality, reports
+from bourse.operators import current, indicators, landing, performance, quality, reports, versions
 from bourse.operators.enrich import typed_bars
 from bourse.plans import panel
 from bourse.plans.workspace import new_run_dir, write_parquet
@@ -111,6 +111,12 @@ def bar_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return quality.quarantine(written.where(F.col("outcome") == "quarantined"))
 
 
+def bar_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each landed bar with its period of validity."""
+    out_dir = out_dir or new_run_dir(spark, "bar_version_history")
+    return _publish(spark, versions.bar_versions(tables.bar_fetches(spark, tables_dir)), f"{out_dir}/bar_versions")
+
+
 def approx_daily_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_daily_tickers(tables.bar_fetches(spark, tables_dir))
 
@@ -336,3 +342,15 @@ def monthly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def investment_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.investment_vs_benchmark(_silver(spark, tables_dir))
+
+
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.market_beta(_silver(spark, tables_dir))
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backtest the 50/200-day rule; writes its list of trades."""
+    out_dir = out_dir or new_run_dir(spark, "crossover_backtest")
+    steps = _publish(spark, performance.crossover_steps(_silver(spark, tables_dir)), f"{out_dir}/steps")
+    write_parquet(performance.crossover_trades(steps), f"{out_dir}/trades")
+    return performance.crossover_backtest(steps)

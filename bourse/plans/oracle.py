@@ -89,4 +89,8 @@ def reference_sql() -> dict[str, str]:
         "company_list": panel_sql("company_list.sql"),
         "preview": panel_sql("preview.sql"),
         "bollinger_pooled": panel_sql("pooled_bollinger.sql"),
+        "bar_version_history": _read("bar_versions.sql"),
+        "market_beta": panel_sql("market_beta.sql"),
+        "crossover_backtest": panel_sql("crossover_backtest.sql"),
+        "rolling_volatility": panel_sql("rolling_volatility.sql"),
     }

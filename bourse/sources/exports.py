@@ -79,7 +79,7 @@ def export_files(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def parsed_lines(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
-    """Non-blank data lines of listed files with their header and fields.
+    """Non-blank data lines of listed files with their header (NULL without a first line) and fields.
 
     Columns: file_name, line_no, company, header (array), fields (array).
     """
@@ -88,7 +88,7 @@ def parsed_lines(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name", unquote(split_fields(F.col("text"))).alias("header")))
     data = lines.where((F.col("line_no") > 1) & (F.trim(F.col("text")) != ""))
-    return data.join(headers, "file_name", "inner").select(
+    return data.join(headers, "file_name", "left").select(
         "file_name", "line_no", "company", "header",
         unquote(split_fields(F.col("text"))).alias("fields"))
 
@@ -139,16 +139,18 @@ def bronze_load(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
 def line_problems(export_lines: DataFrame, universe: DataFrame) -> DataFrame:
     """Data lines of listed files that do not read cleanly, with the first reason.
 
-    'field_count' when the field count differs from the header's, 'bad_date'
-    when the date is not a valid yyyy-MM-dd, 'bad_number' when a non-empty
-    numeric field is not a decimal number.
+    'bad_header' when the file's header lacks any of the 13 labels, so that
+    bronze keeps none of its lines; 'field_count' when the field count differs
+    from the header's; 'bad_date' when the date is not a valid yyyy-MM-dd;
+    'bad_number' when a non-empty numeric field is not a decimal number.
     """
     p = parsed_lines(export_lines, universe)
     bad_number = F.lit(False)
     for c in _NUMERIC_COLUMNS:
         t = F.trim(_field(schema.LABEL_OF[c]))
         bad_number = bad_number | ((F.coalesce(t, F.lit("")) != "") & ~t.rlike(_DECIMAL_NUMBER))
-    reason = (F.when(F.size("fields") != F.size("header"), "field_count")
+    reason = (F.when(~F.coalesce(_has_all_labels(), F.lit(False)), "bad_header")
+              .when(F.size("fields") != F.size("header"), "field_count")
               .when(_date_of(F.coalesce(_field("Date"), F.lit(""))).isNull(), "bad_date")
               .when(bad_number, "bad_number"))
     return (p.select("file_name", "line_no", reason.alias("reason"))

@@ -60,34 +60,46 @@ def _templates(least_words: int):
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 found = [line_templates(t.as_py() or "", least_words) for t in part.column("text")]
-                ids = np.repeat(part.column("id").to_numpy(), [len(f[0]) for f in found])
+                lengths = [np.array([len(x) for x in (t.as_py() or "").split("\n")]) for t in part.column("text")]
+                each = [len(f[0]) for f in found]
                 yield pa.RecordBatch.from_pydict({
-                    "id": ids, "line": np.concatenate([f[0] for f in found]).astype(np.int32),
+                    "id": np.repeat(part.column("id").to_numpy(), each),
+                    "chars": np.repeat([x.sum() for x in lengths], each).astype(np.int32),
+                    "line": np.concatenate([f[0] for f in found]).astype(np.int32),
+                    "line_chars": np.concatenate([x[f[0]] for x, f in zip(lengths, found, strict=True)]).astype(np.int32),
                     "template": np.concatenate([f[1] for f in found]).view(np.int64)})
     return run
 
 
-def drop_recurring_lines(documents: DataFrame, least_words: int = 4, most_lost: float = 0.5) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_share: float = 0.5) -> DataFrame:
     """``documents`` with recurring lines taken out of ``text``, and the column ``dropped_lines``.
 
     Lines of fewer than ``least_words`` words are left alone: such lines are equal by chance. A document
-    that would lose more than the share ``most_lost`` of its characters is a copy of another rather than
-    a page with boilerplate; it stays whole, for near-duplicate detection to judge. ``doc_id`` identifies
-    a document; rows without id or text stay as they are. ``n_chars``, where present, follows the text.
+    whose recurring lines make up over ``copy_share`` of its own text, and of the document that holds most of
+    them first, is a copy rather than a page with boilerplate; it stays whole, for near-duplicate detection
+    to judge. ``doc_id`` identifies a document; rows without id or text stay as they are.
+    ``n_chars``, where present, follows the text.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    lines = saved(texts.mapInArrow(_templates(least_words), "id long, line int, template long"), "line_templates")
-    recurring = lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    dropped = (lines.join(recurring.select("template", "first"), "template").where("id <> first")
-               .groupBy("id").agg(F.collect_set("line").alias("__lines")))
+    lines = saved(texts.mapInArrow(_templates(least_words), "id long, chars int, line int, line_chars int, template long"),
+                  "line_templates")
+    recurring = lines.groupBy("template").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("chars", "id").alias("first_chars")).where("first <> last")
+    # One shuffle by document serves the three aggregations.
+    found = (lines.join(recurring.drop("last"), "template").where("id <> first").repartition("id")
+             .groupBy("id", "line").agg(F.min("first").alias("first"), F.min_by("first_chars", "first").alias("first_chars"),
+                                        F.first("line_chars").alias("line_chars"), F.first("chars").alias("chars"))
+             .groupBy("id", "first").agg(F.collect_list("line").alias("lines"), F.sum("line_chars").alias("shared"),
+                                         F.first(F.greatest("chars", "first_chars")).alias("longer")))
+    dropped = found.groupBy("id").agg(
+        F.flatten(F.collect_list("lines")).alias("__lines"),
+        (F.sum("shared") / F.max_by("longer", "shared")).alias("share")).where(F.col("share") <= copy_share).drop("share")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i))
-    shorter = F.array_join(kept, "\n")
     out = (documents.join(dropped.withColumnRenamed("id", "__id"), F.col("doc_id") == F.col("__id"), "left")
-           .withColumn("__shorter", F.when(F.col("__lines").isNotNull(), shorter))
-           .withColumn("__changed", F.coalesce(F.length("__shorter") >= (1 - most_lost) * F.length("text"), F.lit(False)))
-           .withColumn("text", F.when(F.col("__changed"), F.col("__shorter")).otherwise(F.col("text")))
+           .withColumn("__changed", F.col("__lines").isNotNull())
+           .withColumn("text", F.when(F.col("__changed"), F.array_join(kept, "\n")).otherwise(F.col("text")))
            .withColumn("dropped_lines", F.when(F.col("__changed"), F.size("__lines")).otherwise(0)))
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.col("__changed"), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.drop("__id", "__lines", "__shorter", "__changed")
+    return out.drop("__id", "__lines", "__changed")

@@ -74,7 +74,8 @@ def test_recurring_lines_stay_in_one_document(spark):
     varied = "All of these words are the same but the name of {} is another"
     docs = [(1, f"{own[0]}\n{notice}\n{varied.format('Ann')}"), (2, f"{notice.replace('7', '12')}\n{own[1]}\n{own[5]}\nYes.\n"),
             (3, f"{own[2]}\n{varied.format('Bob')}\n{own[3]}\nYes."), (4, f"{own[2]}\n{varied.format('Bob')}\n{own[3]}\nYes."),
-            (5, None), (6, ""), (7, own[4])]
+            (5, None), (6, ""), (7, own[4]), (8, f"{' '.join(own[:5])} eight\n{' '.join(own[::-1])}"),
+            (9, f"{' '.join(own[:5])} eight\nNothing else is in here")]
     table = spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in docs], "doc_id long, text string, n_chars int, line string")
     found = {r.doc_id: r for r in drop_recurring_lines(table).collect()}
     assert found[1].text == docs[0][1]
@@ -82,6 +83,7 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert found[3].text == f"{own[2]}\n{own[3]}\nYes." and found[3].dropped_lines == 1
     assert found[4].text == docs[3][1]  # a copy as a whole is left to near-duplicate detection
     assert (found[5].text, found[6].text, found[7].text) == (None, "", own[4])
+    assert found[9].text == "Nothing else is in here"  # most of it is a passage of a longer document
     assert drop_recurring_lines(table.limit(0)).count() == 0
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.chosen_path_join import shingles
 from bourse.llm.saving import saved
 from bourse.llm.word_hashes import FACTOR, SPACES, bytes_of, mixed, words_in
 
@@ -64,36 +65,64 @@ def _templates(least_words: int):
                 each = [len(f[0]) for f in found]
                 yield pa.RecordBatch.from_pydict({
                     "id": np.repeat(part.column("id").to_numpy(), each),
-                    "chars": np.repeat([x.sum() for x in lengths], each).astype(np.int32),
                     "line": np.concatenate([f[0] for f in found]).astype(np.int32),
                     "line_chars": np.concatenate([x[f[0]] for x, f in zip(lengths, found, strict=True)]).astype(np.int32),
                     "template": np.concatenate([f[1] for f in found]).view(np.int64)})
     return run
 
 
-def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_share: float = 0.5) -> DataFrame:
+def _copies(threshold: float):
+    """Ids of the texts whose shingle sets have at least this Jaccard similarity with those of their originals."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, original = None, shingles(None)
+        for batch in batches:
+            found = []
+            for i, first, text, first_text in zip(*(batch.column(c) for c in ("id", "first", "text", "first_text")), strict=True):
+                if first != last:  # rows of one original mostly follow each other
+                    last, original = first, shingles(first_text.as_py())
+                own = shingles(text.as_py())
+                shared = len(np.intersect1d(own, original, assume_unique=True))
+                if shared and shared >= threshold * (len(own) + len(original) - shared) - 1e-9:
+                    found.append(i.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["id"])
+    return run
+
+
+def _near_duplicates_of_first(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Ids of those pairs (id, first) whose texts are near-duplicates.
+
+    Near-duplicates are about equally long once repeated lines count once. Where one text is over twice as long,
+    the pair is settled without moving the texts.
+    """
+    sizes = texts.select("id", F.length(F.array_join(F.array_distinct(F.split("text", "\n", -1)), "")).alias("size"))
+    alike = saved(pairs.join(sizes, "id").join(sizes.toDF("first", "first_size"), "first")
+                  .where(2 * F.least("size", "first_size") >= F.greatest("size", "first_size")).select("id", "first"), "alike")
+    originals = texts.toDF("first", "first_text").join(alike.select("first"), "first", "left_semi")
+    return alike.join(texts, "id").join(originals, "first").mapInArrow(_copies(threshold), "id long")
+
+
+def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_similarity: float = 0.8) -> DataFrame:
     """``documents`` with recurring lines taken out of ``text``, and the column ``dropped_lines``.
 
-    Lines of fewer than ``least_words`` words are left alone: such lines are equal by chance. A document
-    whose recurring lines make up over ``copy_share`` of its own text, and of the document that holds most of
-    them first, is a copy rather than a page with boilerplate; it stays whole, for near-duplicate detection
-    to judge. ``doc_id`` identifies a document; rows without id or text stay as they are.
-    ``n_chars``, where present, follows the text.
+    Lines of fewer than ``least_words`` words are left alone: such lines are equal by chance. A document is
+    compared with the one earlier document that had most of its recurring lines first. If the two are
+    near-duplicates (Jaccard similarity of their shingles at least ``copy_similarity``), it is a copy rather than
+    a page with boilerplate and stays whole, for near-duplicate detection to judge. All others lose their
+    recurring lines, however much of the text these are. ``doc_id`` identifies a document; rows without id or
+    text stay as they are. ``n_chars``, where present, follows the text.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    lines = saved(texts.mapInArrow(_templates(least_words), "id long, chars int, line int, line_chars int, template long"),
-                  "line_templates")
-    recurring = lines.groupBy("template").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("chars", "id").alias("first_chars")).where("first <> last")
+    lines = saved(texts.mapInArrow(_templates(least_words), "id long, line int, line_chars int, template long"), "line_templates")
+    recurring = lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
     # One shuffle by document serves the three aggregations.
-    found = (lines.join(recurring.drop("last"), "template").where("id <> first").repartition("id")
-             .groupBy("id", "line").agg(F.min("first").alias("first"), F.min_by("first_chars", "first").alias("first_chars"),
-                                        F.first("line_chars").alias("line_chars"), F.first("chars").alias("chars"))
-             .groupBy("id", "first").agg(F.collect_list("line").alias("lines"), F.sum("line_chars").alias("shared"),
-                                         F.first(F.greatest("chars", "first_chars")).alias("longer")))
-    dropped = found.groupBy("id").agg(
-        F.flatten(F.collect_list("lines")).alias("__lines"),
-        (F.sum("shared") / F.max_by("longer", "shared")).alias("share")).where(F.col("share") <= copy_share).drop("share")
+    found = saved(
+        lines.join(recurring.drop("last"), "template").where("id <> first").repartition("id")
+        .groupBy("id", "line").agg(F.min("first").alias("first"), F.first("line_chars").alias("line_chars"))
+        .groupBy("id", "first").agg(F.collect_list("line").alias("lines"), F.sum("line_chars").alias("shared"))
+        .groupBy("id").agg(F.flatten(F.collect_list("lines")).alias("__lines"),
+                           F.max_by("first", F.struct("shared", -F.col("first"))).alias("first")), "recurring_lines")
+    copies = _near_duplicates_of_first(found.select("id", "first"), texts, copy_similarity)
+    dropped = found.select("id", "__lines").join(copies, "id", "left_anti")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i))
     out = (documents.join(dropped.withColumnRenamed("id", "__id"), F.col("doc_id") == F.col("__id"), "left")
            .withColumn("__changed", F.col("__lines").isNotNull())

@@ -87,6 +87,20 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert drop_recurring_lines(table.limit(0)).count() == 0
 
 
+def test_only_near_duplicates_of_one_document_keep_recurring_lines(spark):
+    random = np.random.default_rng(6)
+    passages = [" ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(40)) for _ in range(12)]
+    edited = [" ".join("new" if i in (10, 30) else w for i, w in enumerate(p.split())) for p in passages]
+    docs = {1: passages[:4], 2: passages[4:8], 3: [*passages[:3], passages[8]],  # three quarters of one document
+            4: [*passages[:2], *passages[4:6]],  # put together from two documents
+            5: [passages[0], *passages[1:3], passages[3] + " end"],
+            6: [*passages[9:], *passages[9:]], 7: passages[9:],  # the same text, once and twice
+            8: [passages[4], edited[5], passages[6], passages[7]]}
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs.items()], "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in drop_recurring_lines(table).collect()}
+    assert found == docs | {3: [passages[8]], 4: [""]}
+
+
 def test_preference_pairs_share_the_prompt_once(spark):
     # Made-up chat turns.
     kind = "conv_id long, turn long, role string, text string"

@@ -6,7 +6,9 @@ densities of a block's children are summed, and the block with the largest sum
 holds the article. The smallest density on the way from that block up to the
 body is the threshold at which blocks beside this way still count as article.
 Blocks that are no article by their tag or name (menus, footers, adverts,
-forms, comments and the like) are left out before the densities are taken.
+forms, comments and the like) are left out before the densities are taken. A
+form or a block with such a name that holds most of the page's unlinked text is
+a wrapper around the article and stays.
 """
 
 from __future__ import annotations
@@ -39,16 +41,17 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
                   "notice notices pagination popup promo promoted related replies respond share sharing sidebar "
                   "signup social sponsor sponsored subscribe toolbar widget".split())
+READERS = frozenset("comment comments disqus replies respond".split())  # may outweigh the article
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Block:
     """A block element; its text is kept as pieces and child blocks in page order."""
 
-    __slots__ = ("children", "dropped", "links", "link_chars", "parent", "parts", "tag", "tags", "chars")
+    __slots__ = ("children", "dropped", "links", "link_chars", "parent", "parts", "tag", "tags", "chars", "may_wrap")
 
-    def __init__(self, tag: str, parent: Block | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Block | None, dropped: bool, may_wrap: bool = False):
+        self.tag, self.parent, self.dropped, self.may_wrap = tag, parent, dropped, may_wrap
         self.parts: list[str | Block] = []
         self.children: list[Block] = []
         self.tags = self.links = self.chars = self.link_chars = 0
@@ -67,6 +70,38 @@ def is_no_article(tag: str, attributes: str) -> bool:
     return False
 
 
+def may_be_wrapper(tag: str, attributes: str) -> bool:
+    """Whether a block that is no article by its tag or name can still be a wrapper around one."""
+    if tag in NO_ARTICLE and tag != "form":
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        words = "".join(values).lower().split()
+        if name.lower() == "role":
+            if ROLES.intersection(words) - {"form"}:
+                return False
+        elif any(re.split("[-_]+", w)[0] in READERS for w in words):
+            return False
+    return True
+
+
+def keep_wrappers(root: Block) -> None:
+    """Take back the dropping of possible wrappers that hold most of the page's unlinked text.
+
+    On pages that mark their article, a block without it is no wrapper, however long an advert it holds.
+    """
+    blocks, unlinked, marked = [root], {}, {}
+    for block in blocks:
+        blocks.extend(block.children)
+        unlinked[id(block)] = block.chars - block.link_chars
+        marked[id(block)] = block.tag in ("article", "main")
+    for block in reversed(blocks[1:]):
+        unlinked[id(block.parent)] += unlinked[id(block)]
+        marked[id(block.parent)] |= marked[id(block)]
+    for block in blocks:
+        if block.may_wrap and 2 * unlinked[id(block)] > unlinked[id(root)] and marked[id(block)] == marked[id(root)]:
+            block.dropped = False
+
+
 def parse(html: str) -> Block:
     """The page's blocks. Unclosed and misplaced tags are repaired the way browsers do."""
     root = block = Block("body", None, False)
@@ -121,11 +156,13 @@ def parse(html: str) -> Block:
         if tag in ENDS_ITEM:
             close(set(ENDS_ITEM[tag].split()), HOLDS_ITEMS)
         links = 0
-        inner = Block(tag, block, is_no_article(tag, found["rest"]))
+        dropped = is_no_article(tag, found["rest"])
+        inner = Block(tag, block, dropped, dropped and may_be_wrapper(tag, found["rest"]))
         block.parts.append(inner)
         block.children.append(inner)
         block = inner
     text(html[at:])
+    keep_wrappers(root)
     return root
 
 

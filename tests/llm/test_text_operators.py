@@ -49,6 +49,20 @@ def test_main_text_of_pages():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_wrappers_with_telling_names_keep_the_article():
+    # Made-up pages.
+    article = "<p>" + "</p><p>".join(["A long paragraph of the article, without any links."] * 4) + "</p>"
+    text = " ".join(["A long paragraph of the article, without any links."] * 4)
+    beside = "<div class=sidebar><p>Other news of today</p></div><div class=share-bar>Share this</div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class=elementor-widget>", "</div>"),
+                       ("<form id=aspnetForm><div class='page has-sidebar'>", "</div></form>")):
+        assert main_text(f"<body>{start}<div>{article}</div>{beside}{end}</body>") == text
+    comments = "<div id=comments>" + "<p>What a reader thinks of it, at some length.</p>" * 20 + "</div>"
+    assert main_text(f"<body><div>{article}</div>{comments}</body>") == text
+    advert = "<div class=ad>" + "Buy this now, it is very cheap today. " * 20 + "</div>"
+    assert main_text(f"<body>{advert}<article>{article}</article></body>") == text
+
+
 def test_classifier_learns_and_scores_every_row(spark):
     # Made-up words; bad texts shout.
     random = np.random.default_rng(2)

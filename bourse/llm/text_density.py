@@ -224,9 +224,9 @@ def main_text(html: str | None) -> str:
     article = next((b for b in way if b.tag in ("article", "main")), None)
     if article is not None or best is root:
         return text_of([article or root])
-    # Blocks beside the way, below the body's own children, join in when dense enough.
+    # Blocks beside the way join in when dense enough.
     on_way = {id(b) for b in way}
-    chosen = [b for b in blocks if b is best or b.parent is not None and b.parent is not root
+    chosen = [b for b in blocks if b is best or b.parent is not None
               and id(b) not in on_way and id(b.parent) in on_way and b.parent is not best
               and densities[id(b)] >= threshold]
     return text_of(chosen)

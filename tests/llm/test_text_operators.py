@@ -63,6 +63,14 @@ def test_wrappers_with_telling_names_keep_the_article():
     assert main_text(f"<body>{advert}<article>{article}</article></body>") == text
 
 
+def test_dense_blocks_below_the_body_belong_to_the_article():
+    # A made-up page.
+    first, second = ["word " * 99 + "first"] * 10, ["word " * 138 + "second"] * 5
+    links = "<div>" + "<p><a href=x>Another page</a></p>" * 5 + "</div>"
+    page = "".join("<div>" + "".join(f"<p>{p}</p>" for p in part) + "</div>" for part in (first, second))
+    assert main_text(f"<body>{page}{links}</body>") == " ".join(first + second)
+
+
 def test_classifier_learns_and_scores_every_row(spark):
     # Made-up words; bad texts shout.
     random = np.random.default_rng(2)

@@ -7,7 +7,8 @@ probability J. Sets that share a path meet in a bucket. Buckets start at two
 tokens; those that are still large are split again by the next token of the
 path, down to the last level, and the members of every bucket are then
 compared by brute force on their whole shingle sets. Runs are repeated until a
-pair at the threshold is found with the wanted probability.
+pair at the threshold is found with the wanted probability, also where all its
+buckets are split down to the last level.
 """
 
 from __future__ import annotations
@@ -107,9 +108,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
 
     Documents with equal shingle sets are joined as one and counted as links of each other. Documents
     without text are in no pair: their class is their own. ``recall`` is the probability that a pair
-    just at the threshold shares a bucket in some run; more similar pairs are found more surely.
+    just at the threshold shares a bucket in some run, however large the buckets are; more similar pairs are found more surely.
     """
-    runs = ceil(log(1 - recall) / log(1 - threshold ** FIRST_LEVEL))
+    runs = ceil(log(1 - recall) / log(1 - threshold ** LAST_LEVEL))
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     described = saved(texts.mapInArrow(_describe(runs, words), "id long, digest binary, path array<long>"),
                       "shingle_paths")

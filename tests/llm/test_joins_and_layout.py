@@ -47,6 +47,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_split_buckets_keep_the_recall(spark):
+    rows = []
+    for pair in range(3000):  # 40 shared shingles of 50: a similarity of exactly 0.8
+        shared = " ".join(f"w{pair}x{i}" for i in range(44))
+        rows += [(2 * pair + side, shared + "".join(f" {name}{pair}x{i}" for i in range(5))) for side, name in enumerate("ab")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    missed = near_duplicates(table, bucket_rows=1).where("doc_id % 2 = 1 and n_links = 0").count()
+    assert missed <= 6  # 1.5 at a recall of 0.9995
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Clusters, equal vectors, and vectors that take no part."""

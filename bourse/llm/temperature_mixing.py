@@ -92,5 +92,7 @@ def mix(documents: DataFrame, most_passes: float | None = 2.0, entropy: float |
     placed = used.withColumn("done", F.sum("tokens").over(within) - F.col("tokens")).join(
         starts, F.col("source").eqNullSafe(F.col("source_")) & (F.col("pass") == F.col("pass_")) & (F.col("block") == F.col("block_")))
     at = (F.col("pass") + (F.col("start") + F.col("done")) / F.col("size")) / F.col("passes")
-    return placed.withColumn("at", at).where(F.col("at") < 1 - 1e-9).select(
-        "doc_id", "source", "tokens", "weight", "pass", "at")
+    # Rows without words can lie at the very end of a whole first pass, which shows every row.
+    whole = (F.col("pass") == 0) & (F.col("passes") >= 1)
+    return placed.withColumn("at", at).where(whole | (F.col("at") < 1 - 1e-9)).select(
+        "doc_id", "source", "tokens", "weight", "pass", F.least("at", F.lit(1 - 1e-9)).alias("at"))

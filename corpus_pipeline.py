@@ -39,10 +39,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice, so that sources weigh more evenly.
 
-    Rows that repeat a ``doc_id`` are all used as often as it is; rows without one are left out.
+    Rows that repeat a ``doc_id`` are all used as often as it is; rows without one, and
+    those of sources without any words, are used once.
     """
     last = mix(docs).groupBy("doc_id").agg(F.max("pass").alias("__last"))
-    return docs.join(last, "doc_id").withColumn("__pass", F.explode(F.sequence(F.lit(0), F.col("__last")))).select(*docs.columns)
+    passes = F.sequence(F.lit(0), F.coalesce("__last", F.lit(0)))
+    return docs.join(last, "doc_id", "left").withColumn("__pass", F.explode(passes)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,15 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
+from bourse.llm.temperature_mixing import mix
+
+
+def test_mixing_sources_keeps_every_row(spark, scratch):
+    rows = [(i, "a b c d" if i < 5 else "", "one") for i in range(40)] + [(None, "no id", "one"), (50, "", "wordless")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.mix_sources(spark, table, scratch).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, rows))
+    assert mix(table).count() == 41  # all but the source without words
 
 
 def test_stages_take_odd_rows_and_keep_clean_documents(spark, scratch):

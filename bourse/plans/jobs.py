@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.operators import current, indicators, landing, performance, quality, reports, versions
+from bourse.operators import (
+    current, indicators, landing, peers, performance, quality, reports, signals, valuation, versions)
 from bourse.operators.enrich import typed_bars
 from bourse.plans import panel
 from bourse.plans.workspace import new_run_dir, write_parquet
@@ -354,3 +355,40 @@ def crossover_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None
     steps = _publish(spark, performance.crossover_steps(_silver(spark, tables_dir)), f"{out_dir}/steps")
     write_parquet(performance.crossover_trades(steps), f"{out_dir}/trades")
     return performance.crossover_backtest(steps)
+
+
+def sector_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.sector_calendar(_silver(spark, tables_dir))
+
+
+# ---- valuation and signals ------------------------------------------------------
+
+def month_end_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valuation.month_end_values(*_landed(spark, tables_dir))
+
+
+def adjusted_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every listed ticker's history on today's basis."""
+    out_dir = out_dir or new_run_dir(spark, "adjusted_history")
+    bars, uni, _ = _landed(spark, tables_dir)
+    return _publish(spark, valuation.adjusted_history(bars, uni), f"{out_dir}/adjusted_history")
+
+
+def closest_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.closest_peers(_silver(spark, tables_dir))
+
+
+def macd_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.macd_series(_silver(spark, tables_dir))
+
+
+def trailing_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.trailing_returns(_silver(spark, tables_dir))
+
+
+def price_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.price_runs(_silver(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.price_outliers(_silver(spark, tables_dir))

@@ -93,4 +93,13 @@ def reference_sql() -> dict[str, str]:
         "market_beta": panel_sql("market_beta.sql"),
         "crossover_backtest": panel_sql("crossover_backtest.sql"),
         "rolling_volatility": panel_sql("rolling_volatility.sql"),
+        "month_end_values": _read("month_end_values.sql"),
+        "adjusted_history": _read("adjusted_history.sql"),
+        "closest_peers": panel_sql("closest_peers.sql"),
+        "trailing_returns": panel_sql("trailing_returns.sql"),
+        "price_runs": panel_sql("price_runs.sql"),
+        "price_outliers": panel_sql("price_outliers.sql"),
+        "sector_calendar": panel_sql("sector_calendar.sql"),
+        "stream_breakout_alerts": _read("breakout_alerts.sql"),
+        "stream_fetch_outages": _read("fetch_outages.sql"),
     }

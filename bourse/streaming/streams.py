@@ -63,7 +63,7 @@ def bar_stream(spark: SparkSession, tables_dir: str, max_files: int | None = Non
     return table_stream(spark, tables_dir, "bar_fetches", schema.BAR_FETCHES_SCHEMA, max_files)
 
 
-def _run(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
     q = (stream.writeStream.outputMode(output_mode)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(batch_fn)
@@ -76,7 +76,7 @@ def maintain_latest_bars(spark: SparkSession, source: DataFrame, table: str) ->
     """Upsert every micro-batch of ``source`` into the current-bars table at ``table``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         current_table.merge(spark, batch, table, skip_merged_fetches=False)
-    _run(source, f"{table}/_checkpoint", upsert)
+    run_batches(source, f"{table}/_checkpoint", upsert)
     return current_table.current_bars(spark, table)
 
 
@@ -102,7 +102,7 @@ def maintain_fetch_status(spark: SparkSession, source: DataFrame, table: str) ->
     """Stateful tally of a fetch-log stream; the full tally is rewritten each batch."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/status")
-    _run(fetch_status_counts(source), f"{table}/_checkpoint", publish, "complete")
+    run_batches(fetch_status_counts(source), f"{table}/_checkpoint", publish, "complete")
     return spark.read.parquet(f"{table}/status")
 
 
@@ -143,7 +143,7 @@ def maintain_market_daily(spark: SparkSession, source: DataFrame, table: str,
             return
         replace_partitions(spark, _daily_for_months(spark, table, months, universe), daily_path)
 
-    _run(source, f"{table}/_checkpoint", upsert)
+    run_batches(source, f"{table}/_checkpoint", upsert)
     finish_replacements(spark, daily_path)
     if not is_complete(spark, daily_path):
         return spark.createDataFrame([], "trade_date date, avg_volatility_pct decimal(38,10), "
@@ -172,7 +172,7 @@ def maintain_silver_panel(spark: SparkSession, source: DataFrame, table: str,
         refresh_with(spark, table, batch, universe, company_info,
                      skip_merged_fetches=False)
 
-    _run(source, f"{table}/_checkpoint", upsert)
+    run_batches(source, f"{table}/_checkpoint", upsert)
     return read_silver(spark, table)
 
 

@@ -120,9 +120,9 @@ def test_bronze_load_matches_line_by_line_reading(spark, data_root, scale):
 
 def _awkward_bronze(spark):
     # Made-up rows for the test: industries with commas, quotes, accents,
-    # padding, empty text and NULL, plus NULL numbers.
+    # padding, line breaks, empty text and NULL, plus NULL numbers.
     industries = ["Oil, Gas & Consumable Fuels", 'Said "hi"', "Électricité et Gaz",
-                  "  Banks - Regional ", "", None, "N/A"]
+                  "  Banks - Regional ", "", None, "N/A", "Oil\nGas", "Oil\r\n\"Gas\"", "a\rb"]
     rows = []
     for i, ind in enumerate(industries):
         for d in range(3):

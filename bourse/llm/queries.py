@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from bourse.llm.chosen_path_join import near_duplicates
 from bourse.llm.external_shuffle import row_size, shard_of, shuffle_into_shards
+from bourse.llm.importance_resampling import resample
 from bourse.llm.lattice_neighbours import near_vectors
 from bourse.llm.line_templates import drop_recurring_lines
+from bourse.llm.multi_index import hard_negatives
 from bourse.llm.piece_tokenizer import read_model, round_trip
 from bourse.llm.subword_classifier import fit, quality_score
 from bourse.llm.temperature_mixing import mix
@@ -99,3 +101,22 @@ def scored(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _crc32_of_id() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark: doc_id, n_features, weight, score, rank."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector: anchor_id, positive_id, rank, negative_id and both scores.
+
+    Vectors are compared in steps of 1/256. Every seventh one counts with the next label, so that the labels
+    that the vectors lie near to aren't the only ones.
+    """
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = (read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)))
+               .select(F.col("vec_id").alias("id"), label.alias("label"), F.transform(x, lambda v: F.floor(v * 256)).alias("vector")))
+    return hard_negatives(vectors, vectors.where("id % 100 = 0"))

@@ -178,12 +178,15 @@ def first_in_windows(queries: DataFrame, rows: DataFrame, index: MultiIndex, k:
         return chosen
 
     first = visit(queries, first_cells)
-    # A full window wants nothing below its last result, others everything down to their lower end, empty ones nothing.
+    # A full window wants nothing below its last result, others everything down to their lower end.
     full = ranked(first).where(F.col("rank") == k).select("query", "place", F.col("score").cast("double").alias("last"))
-    windows = queries.select("query", F.posexplode(F.arrays_zip("lows", "highs")).alias("place", "w")).where("w.lows <= w.highs")
-    wanted = windows.join(full, ["query", "place"], "left").groupBy("query").agg(
-        F.min(F.greatest("w.lows", F.coalesce("last", "w.lows"))).alias("wanted"))
-    return ranked(first.union(visit(queries.join(wanted, "query"), other_cells)))
+    windows = queries.select("query", F.posexplode(F.arrays_zip("lows", "highs")).alias("place", "w")).join(full, ["query", "place"], "left")
+    low = F.greatest("w.lows", F.coalesce("last", "w.lows"))
+    raised = windows.groupBy("query").agg(
+        F.min(F.when(low <= F.col("w.highs"), low)).alias("wanted"),  # null: all windows are empty
+        F.sort_array(F.collect_list(F.struct("place", low.alias("low")))).getField("low").alias("lows"))
+    queries = queries.drop("lows").join(raised.where("wanted is not null"), "query")
+    return ranked(first.union(visit(queries, other_cells)))
 
 
 def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives: int = 10, least: int = 30,

@@ -17,6 +17,7 @@ from bourse.llm.piece_tokenizer import read_model, round_trip
 from bourse.llm.subword_classifier import fit, quality_score
 from bourse.llm.temperature_mixing import mix
 from bourse.llm.text_density import extract_main_text
+from bourse.llm.text_scoring import score_texts
 from bourse.llm.vantage_search import nearest
 from bourse.sources.tables import read_table
 
@@ -120,3 +121,15 @@ def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = (read_table(spark, tables_dir, "embeddings").where(F.col("label").isNotNull() & F.coalesce(finite, F.lit(False)))
                .select(F.col("vec_id").alias("id"), label.alias("label"), F.transform(x, lambda v: F.floor(v * 256)).alias("vector")))
     return hard_negatives(vectors, vectors.where("id % 100 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is: held_out, token counts, base_score and score; see ``score_texts``.
+
+    A seventh of the documents is held out from learning.
+    """
+    held_out = _crc32_of_id() % 7 == 2
+    found = score_texts(read_table(spark, tables_dir, "documents"), ~held_out,
+                        read_model(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    return found.withColumn("held_out", held_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

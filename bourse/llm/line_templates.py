@@ -28,6 +28,7 @@ LEADING = 3        # words below the word count that are part of the tree
 SPANS = 4          # the rest of a long line; one of these may vary
 LONG_LINE = 10     # words
 FIELD = np.uint64(7)
+BINS = 128         # of a text's signature
 DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 
 
@@ -55,50 +56,56 @@ def line_templates(text: str, least_words: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(lines), np.concatenate(found)
 
 
+def signature(text: str) -> bytes | None:
+    """The smallest shingle hash in each of ``BINS`` equal ranges, 16 bits of each; 0 where a range has none.
+
+    Two texts agree in a share of the ranges that estimates the Jaccard similarity of their shingle sets, whatever
+    their lengths: within 0.035 (standard deviation) at 0.8, and exactly for equal sets.
+    """
+    found = shingles(text)
+    if not len(found):
+        return None
+    place = (found >> np.uint64(57)).astype(np.int64)  # shingles are sorted, so a range's first one is its smallest
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    values = np.zeros(BINS, np.uint16)
+    values[place[first]] = np.maximum(found[first] & np.uint64(0xFFFF), np.uint64(1))
+    return values.tobytes()
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity of texts by their signatures, row by row."""
+    return ((a == b) & (a > 0)).sum(1) / ((a > 0) | (b > 0)).sum(1)
+
+
 def _templates(least_words: int):
+    """One row per template of a line, and one per text with its signature (line -1)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [line_templates(t.as_py() or "", least_words) for t in part.column("text")]
-                lengths = [np.array([len(x) for x in (t.as_py() or "").split("\n")]) for t in part.column("text")]
+                texts, ids = part.column("text").to_pylist(), part.column("id").to_numpy()
+                found = [line_templates(t, least_words) for t in texts]
+                lengths = [np.array([len(x) for x in t.split("\n")]) for t in texts]
                 each = [len(f[0]) for f in found]
+                total, own = sum(each), np.full(len(texts), -1)
                 yield pa.RecordBatch.from_pydict({
-                    "id": np.repeat(part.column("id").to_numpy(), each),
-                    "line": np.concatenate([f[0] for f in found]).astype(np.int32),
-                    "line_chars": np.concatenate([x[f[0]] for x, f in zip(lengths, found, strict=True)]).astype(np.int32),
-                    "template": np.concatenate([f[1] for f in found]).view(np.int64)})
+                    "id": np.concatenate([np.repeat(ids, each), ids]),
+                    "line": np.concatenate([*(f[0] for f in found), own]).astype(np.int32),
+                    "line_chars": np.concatenate([*(x[f[0]] for x, f in zip(lengths, found, strict=True)), own]).astype(np.int32),
+                    "template": np.concatenate([*(f[1] for f in found), own.astype(np.uint64)]).view(np.int64),
+                    "signature": pa.array([None] * total + [signature(t) for t in texts], pa.binary())})
     return run
 
 
-def _copies(threshold: float):
-    """Ids of the texts whose shingle sets have at least this Jaccard similarity with those of their originals."""
+def _near_duplicates_of_first(pairs: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """Ids of those pairs (id, first) whose texts are near-duplicates by their signatures; no text is moved."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, original = None, shingles(None)
         for batch in batches:
-            found = []
-            for i, first, text, first_text in zip(*(batch.column(c) for c in ("id", "first", "text", "first_text")), strict=True):
-                if first != last:  # rows of one original mostly follow each other
-                    last, original = first, shingles(first_text.as_py())
-                own = shingles(text.as_py())
-                shared = len(np.intersect1d(own, original, assume_unique=True))
-                if shared and shared >= threshold * (len(own) + len(original) - shared) - 1e-9:
-                    found.append(i.as_py())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["id"])
-    return run
-
-
-def _near_duplicates_of_first(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Ids of those pairs (id, first) whose texts are near-duplicates.
-
-    Near-duplicates are about equally long once repeated lines count once. Where one text is over twice as long,
-    the pair is settled without moving the texts.
-    """
-    sizes = texts.select("id", F.length(F.array_join(F.array_distinct(F.split("text", "\n", -1)), "")).alias("size"))
-    alike = saved(pairs.join(sizes, "id").join(sizes.toDF("first", "first_size"), "first")
-                  .where(2 * F.least("size", "first_size") >= F.greatest("size", "first_size")).select("id", "first"), "alike")
-    originals = texts.toDF("first", "first_text").join(alike.select("first"), "first", "left_semi")
-    return alike.join(texts, "id").join(originals, "first").mapInArrow(_copies(threshold), "id long")
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BINS) for c in ("own", "other"))
+                yield pa.RecordBatch.from_arrays([batch.column("id").filter(pa.array(similarity(a, b) >= threshold))], names=["id"])
+    both = pairs.join(signatures.toDF("id", "own"), "id").join(signatures.toDF("first", "other"), "first")
+    return both.select("id", "own", "other").mapInArrow(run, "id long")
 
 
 def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_similarity: float = 0.8) -> DataFrame:
@@ -106,13 +113,16 @@ def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_simila
 
     Lines of fewer than ``least_words`` words are left alone: such lines are equal by chance. A document is
     compared with the one earlier document that had most of its recurring lines first. If the two are
-    near-duplicates (Jaccard similarity of their shingles at least ``copy_similarity``), it is a copy rather than
-    a page with boilerplate and stays whole, for near-duplicate detection to judge. All others lose their
+    near-duplicates (Jaccard similarity of their shingles at least ``copy_similarity``, estimated from signatures of
+    fixed size), it is a copy rather than a page with boilerplate and stays whole, for near-duplicate detection to judge.
+    All others lose their
     recurring lines, however much of the text these are. ``doc_id`` identifies a document; rows without id or
     text stay as they are. ``n_chars``, where present, follows the text.
     """
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    lines = saved(texts.mapInArrow(_templates(least_words), "id long, line int, line_chars int, template long"), "line_templates")
+    written = saved(texts.mapInArrow(_templates(least_words), "id long, line int, line_chars int, template long, signature binary"),
+                    "line_templates")
+    lines = written.where("line >= 0").drop("signature")
     recurring = lines.groupBy("template").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
     # One shuffle by document serves the three aggregations.
     found = saved(
@@ -121,7 +131,8 @@ def drop_recurring_lines(documents: DataFrame, least_words: int = 4, copy_simila
         .groupBy("id", "first").agg(F.collect_list("line").alias("lines"), F.sum("line_chars").alias("shared"))
         .groupBy("id").agg(F.flatten(F.collect_list("lines")).alias("__lines"),
                            F.max_by("first", F.struct("shared", -F.col("first"))).alias("first")), "recurring_lines")
-    copies = _near_duplicates_of_first(found.select("id", "first"), texts, copy_similarity)
+    signatures = written.where("signature is not null").select("id", "signature")
+    copies = _near_duplicates_of_first(found.select("id", "first"), signatures, copy_similarity)
     dropped = found.select("id", "__lines").join(copies, "id", "left_anti")
     kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("__lines", i))
     out = (documents.join(dropped.withColumnRenamed("id", "__id"), F.col("doc_id") == F.col("__id"), "left")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.saving import saved
-from bourse.llm.similar_groups import classes, distinct_buckets, find_links
+from bourse.llm.similar_groups import classes, components, distinct_buckets, find_links
 from bourse.llm.word_hashes import FACTOR, LETTERS, bytes_of, mixed, word_hashes
 
 FIRST_LEVEL, LAST_LEVEL = 2, 4
@@ -102,9 +102,9 @@ def _comparer(threshold: float, words: int):
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.9995,
-                    bucket_rows: int = 256) -> DataFrame:
+                    bucket_rows: int = 256, count: bool = True) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its class) and n_links (documents
-    at or above the threshold with it).
+    at or above the threshold with it). Without ``count``, n_links is left out, which saves comparing whole classes.
 
     Documents with equal shingle sets are joined as one and counted as links of each other. Documents
     without text are in no pair: their class is their own. ``recall`` is the probability that a pair
@@ -119,8 +119,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
     members = distinct_buckets(_buckets(sets, runs, bucket_rows))
     compare = _comparer(threshold, words)
     links = find_links(members.join(texts, "id"), compare)
-    found = classes(links, sets.select("id", "copies").join(texts, "id"), compare)
+    found = classes(links, sets.select("id", "copies").join(texts, "id"), compare) if count else components(links)
     groups = sets.select("digest", "copies", "id").join(found, "id", "left")
+    n_links = [(F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links")] if count else []
     return described.select("id", "digest").join(groups.withColumnRenamed("id", "first"), "digest", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("component", "first", "id").alias("class_id"),
-        (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        F.col("id").alias("doc_id"), F.coalesce("component", "first", "id").alias("class_id"), *n_links)

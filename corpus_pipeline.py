@@ -32,7 +32,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
-    repeated = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
+    repeated = near_duplicates(docs, count=False).where("class_id <> doc_id").select("doc_id")
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bourse.llm.line_templates import drop_recurring_lines
+from bourse.llm.chosen_path_join import shingles
+from bourse.llm.line_templates import drop_recurring_lines, signature, similarity
 from bourse.llm.piece_tokenizer import decode, encode, read_model, round_trip
 from bourse.llm.preference_format import preference_pairs
 from bourse.llm.subword_classifier import fit, quality_score
@@ -136,3 +138,17 @@ def test_preference_pairs_share_the_prompt_once(spark):
     assert rows[1].prompt.count("Hello") == 1 and rows[1].prompt == rows[2].prompt
     assert [tuple(s) for s in rows[1].rejected] == [
         ("<|im_start|>assistant\n", False), ("No<|im_end|>\n", True), ("<|im_start|>user\n", False), ("Why<|im_end|>\n", False)]
+
+
+def test_signatures_estimate_similarity():
+    random = np.random.default_rng(8)
+    words = [f"w{i}" for i in random.integers(0, 10_000, 400)]
+    for changed in (0, 3, 10, 40, 400):
+        other = list(words)
+        for i in random.choice(400, changed, replace=False):
+            other[i] = "x"
+        texts = " ".join(words), " ".join(other)
+        a, b = (set(shingles(t).tolist()) for t in texts)
+        own, its = (np.frombuffer(signature(t), np.uint16)[None] for t in texts)
+        assert similarity(own, its)[0] == pytest.approx(len(a & b) / len(a | b), abs=0.15 if changed else 0)
+    assert signature("") is None

@@ -1,10 +1,15 @@
 """Main text of web pages by composite text density.
 
-Every block of the page gets a density: its characters per tag, scaled by a
-logarithm that falls as more of its text and tags belong to links. The
-densities of a block's children are summed, and the block with the largest sum
-holds the article. The smallest density on the way from that block up to the
-body is the threshold at which blocks beside this way still count as article.
+Every block of the page gets a density: its characters outside links per tag.
+The densities of a block's children are summed, and the block with the largest
+sum holds the article. The smallest density on the way from that block up to
+the body is the threshold at which blocks beside this way still count as
+article. Where a page marks its article (``article`` or ``main`` elements), the
+marked elements are what is compared, and each is kept or left out as a whole.
+
+Sections beside a chosen one and headings directly before chosen text are short
+by nature and need no density. Blocks made up of links are left out everywhere.
+
 Blocks that are no article by their tag or name (menus, footers, adverts,
 forms, comments and the like) are left out before the densities are taken. A
 form or a block with such a name that holds most of the page's unlinked text is
@@ -14,9 +19,9 @@ a wrapper around the article and stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from math import e, log
 
 import pandas as pd
 from pyspark.sql import Column
@@ -41,6 +46,11 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
                   "notice notices pagination popup promo promoted related replies respond share sharing sidebar "
                   "signup social sponsor sponsored subscribe toolbar widget".split())
+ADVERTS = frozenset("ad ads advert adverts advertisement advertising newsletter promo promoted share sharing social "
+                    "sponsor sponsored subscribe".split())  # left out within a paragraph, too
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MARKS = frozenset(["article", "main"])
+GROUPS = frozenset("div section ul ol dl table".split())
 READERS = frozenset("comment comments disqus replies respond".split())  # may outweigh the article
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -57,7 +67,7 @@ class Block:
         self.tags = self.links = self.chars = self.link_chars = 0
 
 
-def is_no_article(tag: str, attributes: str) -> bool:
+def is_no_article(tag: str, attributes: str, names: frozenset[str] = NAMES) -> bool:
     if tag in NO_ARTICLE:
         return True
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -65,7 +75,7 @@ def is_no_article(tag: str, attributes: str) -> bool:
         if name.lower() == "role":
             if ROLES.intersection(words):
                 return True
-        elif any(w in NAMES or NAMES.intersection(re.split("[-_]+", w)) for w in words):
+        elif any(w in names or names.intersection(re.split("[-_]+", w)) for w in words):
             return True
     return False
 
@@ -93,7 +103,7 @@ def keep_wrappers(root: Block) -> None:
     for block in blocks:
         blocks.extend(block.children)
         unlinked[id(block)] = block.chars - block.link_chars
-        marked[id(block)] = block.tag in ("article", "main")
+        marked[id(block)] = block.tag in MARKS
     for block in reversed(blocks[1:]):
         unlinked[id(block.parent)] += unlinked[id(block)]
         marked[id(block.parent)] |= marked[id(block)]
@@ -106,6 +116,8 @@ def parse(html: str) -> Block:
     """The page's blocks. Unclosed and misplaced tags are repaired the way browsers do."""
     root = block = Block("body", None, False)
     links, at = 0, 0
+    unclosed: Counter[str] = Counter()  # saves looking for a tag that isn't open
+    within_advert = 0  # open tags within an inline advert that share its name
 
     def text(piece: str) -> None:
         if piece:
@@ -118,13 +130,24 @@ def parse(html: str) -> Block:
 
     def close(names: frozenset[str] | set[str], within: frozenset[str]) -> None:
         nonlocal block
+        if not any(unclosed[name] for name in names):
+            return
         node = block
         while node is not root and node.tag not in names:
             if node.tag in within:
                 return
             node = node.parent
         if node is not root:
-            block = node.parent
+            while block is not node.parent:
+                unclosed[block.tag] -= 1
+                block = block.parent
+
+    def begin(inner: Block) -> None:
+        nonlocal block
+        block.parts.append(inner)
+        block.children.append(inner)
+        unclosed[inner.tag] += 1
+        block = inner
 
     for found in TOKEN.finditer(html):
         text(html[at:found.start()])
@@ -135,10 +158,18 @@ def parse(html: str) -> Block:
         if found["end"]:
             if tag == "a":
                 links = 0
-            elif tag not in INLINE and tag not in VOID:
+            if tag == block.tag and within_advert:
+                within_advert -= 1
+            elif tag == block.tag or tag not in INLINE and tag not in VOID:
                 close({tag}, frozenset())
             continue
-        if tag in INLINE and not is_no_article(tag, found["rest"]):
+        if tag in INLINE and tag not in VOID:
+            if block.tag in INLINE:
+                within_advert += tag == block.tag
+            elif is_no_article(tag, found["rest"], ADVERTS):
+                within_advert = 0
+                begin(Block(tag, block, True))
+                continue
             block.tags += 1
             if tag == "a":
                 links = 1
@@ -149,18 +180,14 @@ def parse(html: str) -> Block:
             if tag in ("br", "hr"):
                 block.parts.append(" ")
             continue
-        if tag in INLINE:  # an inline advert or the like: its text ends with the block around it
-            continue
         if tag in ENDS_PARAGRAPH:
             close({"p"}, frozenset())
         if tag in ENDS_ITEM:
             close(set(ENDS_ITEM[tag].split()), HOLDS_ITEMS)
         links = 0
         dropped = is_no_article(tag, found["rest"])
-        inner = Block(tag, block, dropped, dropped and may_be_wrapper(tag, found["rest"]))
-        block.parts.append(inner)
-        block.children.append(inner)
-        block = inner
+        within_advert = 0
+        begin(Block(tag, block, dropped, dropped and may_be_wrapper(tag, found["rest"])))
     text(html[at:])
     keep_wrappers(root)
     return root
@@ -190,46 +217,60 @@ def text_of(chosen: list[Block]) -> str:
     return " ".join("".join(pieces).split())
 
 
+def density(block: Block) -> float:
+    """Characters outside links per tag, the block's own tag included."""
+    return (block.chars - block.link_chars) / (block.tags + 1)
+
+
+def is_linked(block: Block) -> bool:
+    """Whether most of a block's text belongs to links."""
+    return 2 * block.link_chars > block.chars
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, white space collapsed; empty for null, empty or text-free pages."""
     if not html:
         return ""
     root = parse(html)
     blocks = in_order(root)
-    for block in reversed(blocks):
-        if block.parent is not None:
-            up = block.parent
-            up.chars += block.chars
-            up.link_chars += block.link_chars
-            up.tags += block.tags + 1
-            up.links += block.links
-    if not root.chars:
-        return ""
-    share = root.link_chars / root.chars
-
-    def density(b: Block) -> float:
-        if not b.chars:
-            return 0.0
-        plain, linked = max(b.chars - b.link_chars, 1), max(b.link_chars, 1)
-        base = log(b.chars / plain * b.link_chars + share * b.chars + e)
-        return b.chars / max(b.tags, 1) * log(max(b.chars / linked * max(b.tags, 1) / max(b.links, 1), 1), max(base, 1.0001))
-
-    densities = {id(b): density(b) for b in blocks}
-    sums = {id(b): sum(densities[id(c)] for c in b.children if not c.dropped) for b in blocks}
-    best = max(blocks, key=lambda b: sums[id(b)])  # the outermost of equals
+    sums = {id(b): density(b) for b in blocks}  # so far of a block's own text
+    for block in reversed(blocks[1:]):
+        up = block.parent
+        up.chars += block.chars
+        up.link_chars += block.link_chars
+        up.tags += block.tags + 1
+        up.links += block.links
+        sums[id(up)] += density(block)
+    for block in blocks[1:]:
+        if block.tag in GROUPS and block.links > 2 and is_linked(block):
+            block.dropped = True
+    blocks = in_order(root)
+
+    marked: dict[int, Block] = {}  # each block's outermost marked element
+    for block in blocks:
+        mark = marked.get(id(block.parent)) or (block if block.tag in MARKS and block.chars else None)
+        if mark:
+            marked[id(block)] = mark
+    best = max((b for b in blocks if id(b) in marked or not marked), key=lambda b: sums[id(b)])  # the outermost of equals
     way = [best]
     while way[-1].parent is not None:
         way.append(way[-1].parent)
-    threshold = min(densities[id(b)] for b in way)
-    article = next((b for b in way if b.tag in ("article", "main")), None)
-    if article is not None or best is root:
-        return text_of([article or root])
-    # Blocks beside the way join in when dense enough.
-    on_way = {id(b) for b in way}
-    chosen = [b for b in blocks if b is best or b.parent is not None
-              and id(b) not in on_way and id(b.parent) in on_way and b.parent is not best
-              and densities[id(b)] >= threshold]
-    return text_of(chosen)
+    threshold = min(density(b) for b in way)
+    if marked:
+        chosen = {id(b) for b in blocks if marked.get(id(b)) is b and (b is marked[id(best)] or density(b) >= threshold)}
+    else:
+        chosen = {id(best)}
+        for inner, up in zip(way, way[1:], strict=False):
+            chosen |= {id(b) for b in up.children if b is not inner and b.chars and (
+                density(b) >= threshold or b.tag == inner.tag == "section" and not is_linked(b))}
+    following = None
+    for block in reversed(blocks):  # the block after it comes first
+        if block.parent is None or not block.chars:
+            continue
+        if block.tag in HEADINGS and following is not None and following.parent is block.parent and id(following) in chosen:
+            chosen.add(id(block))
+        following = block
+    return text_of([b for b in blocks if id(b) in chosen])
 
 
 def extract_main_text(html: Column | str) -> Column:

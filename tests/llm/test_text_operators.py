@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -51,6 +52,30 @@ def test_main_text_of_pages():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+LONG = "A long paragraph of the article, without any links in it."
+LINKS = "<div><a href=x>One page</a><a href=y>Another page</a><a href=z>A third page</a></div>"
+
+
+@pytest.mark.parametrize("page, text", [  # made-up pages; L stands for LONG
+    ("<article><p>L</p><p>L</p></article><article><p>L</p></article>", "L L L"),
+    ("<article><p>L</p><p>L</p></article><article><a href=x>Read the other story</a></article>", "L L"),
+    ("<main><h1>Head</h1><p>Intro.</p><article><p>L</p></article></main>", "Head Intro. L"),
+    ("<div><section><p>L</p><p>L</p><p>L</p></section><section><h2>Two</h2><p>Short.</p></section></div>", "L L L Two Short."),
+    ("<h1>Head</h1><div><p>L</p><p>L</p></div><p>(c) us</p>", "Head L L"),
+    ("<div><p>L <span class=advert>Buy <span>it</span> now</span>more</p><p>L</p></div>", "L more L"),
+    ("<div><a class=nav-link href=/>Home</a><a class=nav-link href=/a>About us</a></div><div><p>L</p><p>L</p></div>", "L L"),
+])
+def test_parts_of_the_article_stay_together(page, text):
+    assert main_text(LINKS + page.replace("L<", LONG + "<").replace("L ", LONG + " ")) == " ".join(
+        LONG if word == "L" else word for word in text.split())
+
+
+def test_deep_pages_take_linear_time():
+    start = time.monotonic()
+    assert main_text("<div>" * 100_000 + "deep") == main_text("<ul><li>" * 50_000 + "deep") == "deep"
+    assert time.monotonic() - start < 20
+
+
 def test_wrappers_with_telling_names_keep_the_article():
     # Made-up pages.
     article = "<p>" + "</p><p>".join(["A long paragraph of the article, without any links."] * 4) + "</p>"

@@ -156,3 +156,19 @@ def test_daily_append_rewrites_one_month(spark, data_root, scratch):
     _, want = spark_rows(panel.silver(everything, uni, info))
     _, got = spark_rows(refresh.read_silver(spark, table).select(*schema.SILVER_COLUMNS))
     assert mismatches(got, want) == []
+
+
+def test_changed_company_data_reach_every_row(spark, data_root, scratch):
+    tables_dir, table = f"{data_root}/sf0.001", f"{scratch}/panel"
+    bars = tables.bar_fetches(spark, tables_dir)
+    uni, info = tables.universe(spark, tables_dir), tables.company_info(spark, tables_dir)
+    refresh.refresh_with(spark, table, bars, uni, info)
+    assert refresh.is_current(spark, table, uni, info)
+    leaving = refresh.read_silver(spark, table).join(info, F.col("company") == F.replace("ticker", F.lit(".BO"), F.lit(""))).first()
+    shorter = uni.where(F.upper(F.trim("ticker")) != leaving.ticker)
+    doubled = info.withColumn("shares_outstanding", F.col("shares_outstanding") * 2)
+    for universe, companies in ((uni, doubled), (shorter, doubled), (uni, info)):
+        refresh.refresh_with(spark, table, bars.limit(3), universe, companies)
+        _, want = spark_rows(panel.silver(bars, universe, companies))
+        _, got = spark_rows(refresh.read_silver(spark, table).select(*schema.SILVER_COLUMNS))
+        assert mismatches(got, want) == []

@@ -8,6 +8,7 @@ Read-only jobs return their lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from bourse import schema
 from bourse.operators import (
-    current, indicators, landing, peers, performance, quality, reports, signals, valuation, versions)
+    backfill, current, forecast, indicators, landing, peers, performance, quality, reports, signals, valuation, versions)
 from bourse.operators.enrich import typed_bars
 from bourse.plans import panel
-from bourse.plans.workspace import new_run_dir, write_parquet
+from bourse.plans.workspace import exists, new_run_dir, write_parquet
 from bourse.sources import csv_files, exports, tables
 
 # The history the pipeline covers: trade dates in [START, END).
@@ -91,6 +92,26 @@ def history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.history_gaps(tables.bar_fetches(spark, tables_dir))
 
 
+def service_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                     start: date | str = START, end: date | str = END) -> DataFrame:
+    """Land the days missing from the histories beside the landed bars; returns the bars that this run adds.
+
+    ``out_dir`` keeps the filled bars of all runs, so a further run adds only what is still missing, and per run the
+    answers that couldn't be used, each with its reason.
+    """
+    out_dir = out_dir or new_run_dir(spark, "service_backfill")
+    filled, run = f"{out_dir}/filled_bars", uuid.uuid4().hex
+    landed = tables.bar_fetches(spark, tables_dir).select("ticker", "trade_date")
+    if exists(spark, filled):
+        landed = landed.unionByName(spark.read.parquet(filled).select("ticker", "trade_date"))
+    checked = backfill.checked_answers(tables.read_table(spark, tables_dir, "service_answers"), tables.universe(spark, tables_dir))
+    write_parquet(checked.where("reason is not null").select("ticker", "reason", "status", "error"), f"{out_dir}/unusable_answers/run={run}")
+    found = backfill.missing_bars(checked, landed, start, end)
+    as_fetched = found.withColumns({"fetch_id": F.xxhash64(F.lit(run), "ticker"), "fetched_at": F.current_timestamp()})
+    write_parquet(as_fetched, f"{filled}/run={run}")
+    return spark.read.schema(as_fetched.schema).parquet(f"{filled}/run={run}").select(*found.columns)
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.exact_duplicates(tables.bar_fetches(spark, tables_dir))
 
@@ -345,6 +366,17 @@ def investment_vs_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.investment_vs_benchmark(_silver(spark, tables_dir))
 
 
+def savings_plan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.savings_plan_report(_silver(spark, tables_dir))
+
+
+def volatility_forecast(spark: SparkSession, tables_dir: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
+    """Forecast a year's volatilities; the estimates are written first, as they are read twice."""
+    out_dir = out_dir or new_run_dir(spark, "volatility_forecast")
+    estimates = _publish(spark, forecast.volatility_estimates(_silver(spark, tables_dir)), f"{out_dir}/estimates")
+    return forecast.volatility_forecast(estimates, year)
+
+
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.market_beta(_silver(spark, tables_dir))
 

@@ -1,7 +1,7 @@
 """Document quality from supervised subword embeddings.
 
 Every word and every character n-gram owns a learned vector in a hashed table;
-n-grams are three bytes long and include the word ends. A document is the average of the vectors of all its
+n-grams are three characters long and include the word ends. A document is the average of the vectors of all its
 words and n-grams, and a softmax layer over that average gives the label
 probabilities. Vectors and layer are trained together by stochastic gradient
 descent in numpy, on the caller's machine, from a bounded sample of labelled
@@ -23,24 +23,28 @@ from pyspark.sql import functions as F
 from bourse.llm.word_hashes import SPACES, bytes_of, mixed, word_hashes
 
 REPEAT = np.uint64(1)
-SPAN = 50  # words taken in a row when a long text is sampled for training
 
 
 def features(text: str, buckets: int) -> np.ndarray:
-    """Buckets of all words of a text and of the three-byte grams within and at the ends of its words.
+    """Buckets of all words of a text and of the runs of three characters within and at the ends of its words.
 
     A word that repeats the one before it counts as one fixed word, whatever it is.
     """
-    data = bytes_of(f" {text} ")
-    data = np.where(SPACES[data], np.uint8(32), data)
-    a, b, c = (data[i:len(data) - 2 + i].astype(np.uint64) for i in range(3))
-    grams = (a | b << np.uint64(8) | c << np.uint64(16))[b != 32]
-    words = word_hashes(data, ~SPACES)
+    letters = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    letters[(letters < 256) & SPACES[np.minimum(letters, 255)]] = 32
+    a, b, c = (letters[i:len(letters) - 2 + i] for i in range(3))
+    grams = (a | b << np.uint64(21) | c << np.uint64(42))[b != 32]
+    words = word_hashes(bytes_of(text), ~SPACES)
     words[1:][words[1:] == words[:-1]] = REPEAT
     found = np.concatenate([words, mixed(grams + np.uint64(1))])
     return (found % np.uint64(buckets)).astype(np.int64)
 
 
+def counted_features(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text and how often each occurs."""
+    return np.unique(features(text, buckets), return_counts=True)
+
+
 @dataclass
 class Model:
     """Outputs are linear in a text's features, so each bucket needs one number to score with."""
@@ -49,16 +53,15 @@ class Model:
     bias: float
 
 
-def train(texts: list[str], labels: list[int], buckets: int = 1 << 16, size: int = 8,
+def train(counted: list[tuple[np.ndarray, np.ndarray]], labels: list[int], buckets: int = 1 << 16, size: int = 8,
           epochs: int = 6, rate: float = 0.3, seed: int = 7) -> Model:
-    """Fit vectors and softmax layer on texts with labels 0 and 1."""
+    """Fit vectors and softmax layer on the ``counted_features`` of texts with labels 0 and 1."""
+    if not labels:
+        return Model(np.zeros(buckets), 0.0)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / size, 1 / size, (buckets, size))
     layer, bias = random.normal(0, 0.1, (2, size)), np.zeros(2)
-    rows = []
-    for text, label in zip(texts, labels, strict=True):
-        found, counts = np.unique(features(text, buckets), return_counts=True)
-        rows.append((found, counts / max(counts.sum(), 1), label))
+    rows = [(found, counts / max(counts.sum(), 1), label) for (found, counts), label in zip(counted, labels, strict=True)]
     steps, total = 0, max(1, epochs * len(rows))
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
@@ -78,24 +81,23 @@ def train(texts: list[str], labels: list[int], buckets: int = 1 << 16, size: int
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = 4000,
-        sample_words: int = 250, seed: int = 7, **options) -> Model:
-    """Train on at most ``sample_rows`` labelled documents, chosen by a hash of ``doc_id``, and on
-    ``sample_words`` words of each, in spans at even distances over its whole text.
+        buckets: int = 1 << 16, seed: int = 7, **options) -> Model:
+    """Train on the whole texts of at most ``sample_rows`` labelled documents, chosen by a hash of ``doc_id``.
 
-    These two bounds hold the training data within a few tens of MB on any corpus. Rows whose label
-    is null and documents without text are left out; with no rows left, every score is 0.5.
+    The texts are counted on executors; a document of any length sends no more than ``buckets`` counts. Rows whose
+    label is null and documents without text are left out; with no rows left, every score is 0.5.
     """
     chosen = (labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(sample_rows))
-    words = F.split(F.trim("text"), r"\s+")
-    size, spans = F.size("_words"), max(1, sample_words // SPAN)
-    gap = F.greatest(F.lit(0.0), (size - spans * SPAN) / F.lit(max(1, spans - 1)))
-    picked = F.transform(F.sequence(F.lit(0), F.least(size, F.lit(spans * SPAN)) - 1),
-                         lambda i: F.element_at("_words", (i + F.floor(F.floor(i / SPAN) * gap)).cast("int") + 1))
+
+    @F.pandas_udf("found array<int>, counts array<int>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([counted_features(t, buckets) for t in texts], columns=["found", "counts"])
     rows = (documents.select("doc_id", "text").where(F.length(F.trim("text")) > 0).join(chosen, "doc_id")
-            .select("doc_id", "_label", words.alias("_words")).select("doc_id", "_label", F.concat_ws(" ", picked).alias("_sample"))
-            .toPandas().sort_values("doc_id"))
-    return train(rows["_sample"].tolist(), rows["_label"].tolist(), seed=seed, **options)
+            .select("doc_id", "_label", counted("text").alias("_counted"))
+            .orderBy("doc_id", "_label", F.hash("_counted")).limit(sample_rows).collect())  # an id can have several rows
+    return train([(np.array(r["_counted"]["found"], np.int64), np.array(r["_counted"]["counts"], float)) for r in rows],
+                 [r["_label"] for r in rows], buckets, seed=seed, **options)
 
 
 def score_texts(model: Model, texts: Iterable[str | None]) -> list[float]:

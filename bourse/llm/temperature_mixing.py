@@ -13,50 +13,51 @@ is used up.
 
 from __future__ import annotations
 
-from math import ceil, log
+from collections.abc import Callable
+from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bourse.llm.saving import saved
 
-def weights_at(tokens: list[int], exponent: float) -> list[float]:
-    largest = max(tokens)
-    raised = [(t / largest) ** exponent for t in tokens]
-    return [r / sum(raised) for r in raised]
-
-
-def bisect_exponent(tokens: list[int], most_passes: float | None = 2.0, entropy: float | None = None) -> float:
-    """The smallest exponent within the repetition limit, or the one that meets ``entropy`` (in nats).
-
-    Repetition is measured while every source is seen at least once. A target beyond what exponents 0
-    to 1 can reach gives the nearer end.
-    """
-    def too_even(exponent: float) -> bool:
-        weights = weights_at(tokens, exponent)
-        if entropy is not None:
-            return -sum(w * log(w) for w in weights if w) > entropy
-        rates = [w / t for w, t in zip(weights, tokens, strict=True)]
-        return max(rates) > most_passes * min(rates)
 
+def bisect_exponent(too_even: Callable[[float], bool], steps: int = 40) -> float:
+    """The smallest exponent from 0 to 1 that isn't too even, or 1."""
     low, high = 0.0, 1.0
     if not too_even(low):
         return low
-    for _ in range(60):
+    for _ in range(steps):
         middle = (low + high) / 2
         low, high = (middle, high) if too_even(middle) else (low, middle)
     return high
 
 
-def plan_passes(tokens: dict[str | None, int], most_passes: float | None = 2.0, entropy: float | None = None,
-                budget: int | None = None) -> dict[str | None, tuple[float, float]]:
-    """Weight and number of passes per source. Without ``budget``, the least one that shows every row once."""
-    names = [s for s, t in tokens.items() if t > 0]
-    if not names:
-        return {}
-    sizes = [tokens[s] for s in names]
-    weights = weights_at(sizes, bisect_exponent(sizes, most_passes, entropy))
-    total = budget if budget is not None else max(t / w for t, w in zip(sizes, weights, strict=True))
-    return {s: (w, round(total * w / t, 9)) for s, w, t in zip(names, weights, sizes, strict=True)}
+def weigh(sizes: DataFrame, most_passes: float | None = 2.0, entropy: float | None = None,
+          budget: int | None = None) -> DataFrame:
+    """Add ``weight`` and the number of ``passes`` to a table of sources and their ``size`` in tokens, all above 0.
+
+    The exponent is the smallest within the repetition limit, or the one that meets ``entropy`` (in nats); a target
+    beyond what exponents 0 to 1 can reach gives the nearer end. Repetition is measured while every source is seen at
+    least once. Without ``budget``, the mixture is the smallest one that shows every row once. Only sums and extremes
+    over the sources leave the cluster.
+    """
+    smallest, largest = sizes.agg(F.min("size"), F.max("size")).first()
+    if largest is None:
+        return sizes.withColumns({"weight": F.lit(0.0), "passes": F.lit(0.0)})
+
+    def raised(exponent: float) -> Column:
+        return F.pow(F.col("size") / F.lit(largest), F.lit(exponent))
+
+    def too_even(exponent: float) -> bool:
+        if entropy is None:  # the smallest source repeats most, the largest least
+            return (largest / smallest) ** (1 - exponent) > most_passes
+        total, logs = sizes.agg(F.sum(raised(exponent)), F.sum(raised(exponent) * F.ln(raised(exponent)))).first()
+        return log(total) - logs / total > entropy
+    exponent = bisect_exponent(too_even)
+    weight = raised(exponent) / F.lit(sizes.agg(F.sum(raised(exponent))).first()[0])
+    total = budget if budget is not None else sizes.agg(F.max(F.col("size") / weight)).first()[0]
+    return sizes.withColumns({"weight": weight, "passes": F.round(F.lit(float(total)) * weight / F.col("size"), 9)})
 
 
 def mix(documents: DataFrame, most_passes: float | None = 2.0, entropy: float | None = None, budget: int | None = None,
@@ -67,18 +68,13 @@ def mix(documents: DataFrame, most_passes: float | None = 2.0, entropy: float |
     from 0 to 1; in the order of ``at`` all sources run side by side at their weights. Tokens are words
     between white space. Null is a source like any other. Documents without words cost nothing and
     appear in each pass of their source that reaches their place; a source without any words is left
-    out. The table of sources is held by the caller: one small row for each.
+    out.
     """
-    words = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), r"\s+"))).otherwise(0)
-    rows = documents.select("doc_id", "source", F.coalesce(words, F.lit(0)).cast("long").alias("tokens"))
-    sizes = {r["source"]: r["tokens"] for r in rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
-    plan = [F.struct(F.lit(s).cast("string").alias("name"), F.lit(w).alias("weight"), F.lit(p).alias("passes"),
-                     F.lit(sizes[s]).alias("size"), F.lit(ceil(sizes[s] / block_tokens)).alias("blocks"))
-            for s, (w, p) in plan_passes(sizes, most_passes, entropy, budget).items()]
-    if not plan:
-        return rows.where("false").select("doc_id", "source", "tokens", F.lit(0.0).alias("weight"),
-                                          F.lit(0).alias("pass"), F.lit(0.0).alias("at"))
-    sources = documents.sparkSession.range(1).select(F.inline(F.array(*plan)))
+    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    rows = documents.select("doc_id", "source", words.alias("tokens"))
+    sizes = rows.groupBy(F.col("source").alias("name")).agg(F.sum("tokens").alias("size")).where("size > 0")
+    sources = weigh(saved(sizes, "source_sizes"), most_passes, entropy, budget).withColumn(
+        "blocks", F.ceil(F.col("size") / F.lit(block_tokens)))
     used = (rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0)))))
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "pass", F.lit(seed)), F.col("blocks"))))

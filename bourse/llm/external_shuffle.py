@@ -38,15 +38,17 @@ def shuffle_into_shards(documents: DataFrame, shards: int = 40, bucket_bytes: in
     """Write ``documents`` as shards in random order; returns them with ``shard`` and ``slot``.
 
     ``slot`` numbers the rows of a shard from 0 without gaps. Every row is written once; rows with equal
-    or null ``doc_id`` fall into the same shard. An empty table gives an empty table.
+    or null ``doc_id`` fall into the same shard, over whose buckets their texts spread them. Columns of
+    ``documents`` named shard or slot are replaced. An empty table gives an empty table.
     """
+    documents = documents.drop("shard", "slot")
     total = documents.agg(F.sum(row_size())).first()[0] or 0
     buckets = max(1, ceil(total / shards / bucket_bytes))
     row = F.struct(*[F.col(c) for c in documents.columns])
     scattered = documents.select(
         shard_of("doc_id", shards, seed).alias("shard"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(buckets)).cast("int").alias("bucket"), row.alias("row"),
-        F.xxhash64("doc_id").alias("order"))
+        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed + 1)), F.lit(buckets)).cast("int").alias("bucket"), row.alias("row"),
+        F.xxhash64("doc_id", "text").alias("order"))
     # Sorted rows make the seeded shuffle the same when a lost task is run again.
     gathered = (scattered.repartition(shards * buckets, "shard", "bucket").sortWithinPartitions("shard", "bucket", "order")
                 .groupBy("shard", "bucket").agg(F.collect_list("row").alias("rows")))

@@ -56,7 +56,10 @@ class ShardSearch:
         ids, vectors = ids[order], vectors[order]
         new = np.concatenate([[True], (vectors[1:] != vectors[:-1]).any(1)])
         first = np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))
-        keep = np.arange(len(ids)) - first <= k
+        # A repeated row is one vector; it counts once.
+        again = ~new & np.concatenate([[False], ids[1:] == ids[:-1]])
+        first += np.cumsum(again) - np.cumsum(again)[first]
+        keep = ~again & (np.arange(len(ids)) - first <= k)
         self.ids, self.vectors, self.k, self.pruning = ids[keep], vectors[keep], k, pruning
         squares = np.square(self.vectors).sum(1)
         self.longest = squares.max()
@@ -119,6 +122,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, pruning: float
     Both tables have vec_id and embedding. A query's own vec_id is no candidate, equal scores go to the
     smaller vec_id, and a query with fewer candidates than ``k`` gets all of them. Vectors that are
     null, zero or hold null or non-finite numbers take no part; only vectors of equal length are compared.
+    Repeated rows count once, in both tables.
     """
     def prepared(table: DataFrame) -> DataFrame:
         return table.select(F.col("vec_id").cast("long").alias("id"),
@@ -136,6 +140,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, pruning: float
     def search(block: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(shard):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        block = block.drop_duplicates("id")
         asked = block["id"].to_numpy()
         tree = ShardSearch(shard["id"].to_numpy(), np.stack(shard["vector"]).astype(float), k, pruning)
         rows, ids, scores = tree.search(asked, np.stack(block["vector"]).astype(float))

@@ -8,7 +8,7 @@ import pytest
 from bourse.llm.chosen_path_join import near_duplicates, shingles
 from bourse.llm.external_shuffle import shard_of, shuffle_into_shards
 from bourse.llm.lattice_neighbours import near_vectors
-from bourse.llm.temperature_mixing import bisect_exponent, mix, weights_at
+from bourse.llm.temperature_mixing import mix, weigh
 from bourse.llm.vantage_search import nearest
 
 
@@ -97,6 +97,14 @@ def test_nearest_equals_brute_force(spark, vectors):
     assert 700 not in found
 
 
+def test_repeated_rows_are_one_neighbour(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows + rows[4:] * 3, "vec_id long, embedding array<double>")
+    found = nearest(table.where("vec_id = 8"), table, k=4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 7), (2, 6), (3, 5), (4, 4)]
+    assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
 def test_shards_hold_every_row_once(spark):
     rows = [(i, "text " * (i % 50), "s") for i in range(2000)] + [(None, None, "s"), (5, "again", "s")]
     table = spark.createDataFrame(rows, "doc_id long, text string, bucket string")
@@ -111,6 +119,13 @@ def test_shards_hold_every_row_once(spark):
     assert shuffle_into_shards(table.limit(0)).count() == 0
 
 
+def test_shards_spread_a_repeated_id_and_replace_their_columns(spark):
+    table = spark.createDataFrame([(7, f"text {i}", "x", -1) for i in range(1000)], "doc_id long, text string, shard string, slot int")
+    found = shuffle_into_shards(table, shards=2, bucket_bytes=1000)
+    assert found.columns == ["doc_id", "text", "shard", "slot"]
+    assert sorted(r.slot for r in found.collect()) == list(range(1000))
+
+
 def test_mixture_meets_weights_and_limit(spark):
     rows = [(i, "a b c d", "large" if i % 10 < 7 else "small" if i % 10 < 9 else None) for i in range(3000)] + [(9000, "", "none")]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -123,5 +138,20 @@ def test_mixture_meets_weights_and_limit(spark):
     assert (shares - weights).abs().max() < 0.01
     assert found["at"].between(0, 1, inclusive="left").all()
     assert mix(table.limit(0)).count() == 0
-    assert abs(bisect_exponent([100, 10], entropy=0.5) - 0.59) < 0.05
-    assert weights_at([5, 5], 0.3) == [0.5, 0.5]
+
+
+def test_weights_meet_an_entropy(spark):
+    sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 10)], "name string, size long")
+    for target, reached in ((0.9, 0.9), (5.0, np.log(3)), (0.1, None)):  # beyond the ends, the nearer end
+        weights = np.array([r.weight for r in weigh(sizes, entropy=target).orderBy("name").collect()])
+        if reached is None:
+            assert weights == pytest.approx([100 / 120, 10 / 120, 10 / 120])
+        else:
+            assert -(weights * np.log(weights)).sum() == pytest.approx(reached)
+        assert weights.sum() == pytest.approx(1) and weights[1] == weights[2]
+
+
+def test_tokens_are_words_between_white_space(spark):
+    texts = ["\nfoo\n", "\n\n", "a\tb  c ", None, ""]
+    table = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.tokens for r in mix(table).collect()} == {0: 1, 1: 0, 2: 3, 3: 0, 4: 0}

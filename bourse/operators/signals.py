@@ -6,6 +6,7 @@ rows are bounded by the trading calendar.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,18 +93,33 @@ def median_of(values: Column) -> Column:
     return (low + high) / 2
 
 
+def usual_moves(moves: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Median of each ``n`` moves in a row, and their median absolute deviation from it."""
+    medians, deviations = np.empty((2, max(len(moves) - n + 1, 0)))
+    for at in range(0, len(medians), 4096):  # keeps the copied frames small
+        frames = np.lib.stride_tricks.sliding_window_view(moves[at:at + 4095 + n], n)
+        medians[at:at + 4096] = middle = np.median(frames, axis=1)
+        deviations[at:at + 4096] = np.median(np.abs(frames - middle[:, None]), axis=1)
+    return medians, deviations
+
+
 def price_outliers(silver: DataFrame, moves: int = 50, factor: float = 5.0) -> DataFrame:
     """Closes whose move on the row before lies further from the median of the ``moves`` moves before it than
     ``factor`` times their median absolute deviation from that median.
 
     Only rows with a close above 0 count. With a deviation of 0, any other move is an outlier. A single wrong close
-    usually appears twice, on the way there and back.
+    usually appears twice, on the way there and back. Each company's medians are worked out in one piece.
     """
-    close = F.col("close").cast("double")
-    moved = silver.where("close > 0").select("company", "trade_date", F.col("close").cast(schema.PRICE).alias("close"),
-                                             (100 * (close / F.lag(close).over(by_date()) - 1)).alias("move"))
-    earlier = moved.withColumn("earlier", F.collect_list("move").over(by_date().rowsBetween(-moves, -1))).where(F.size("earlier") == moves)
-    usual = earlier.withColumn("median_move", median_of(F.col("earlier")))
-    usual = usual.withColumn("mad", median_of(F.transform("earlier", lambda m: F.abs(m - F.col("median_move")))))
-    return usual.where(F.abs(F.col("move") - F.col("median_move")) > factor * F.col("mad")).select(
-        "company", "trade_date", "close", "move", "median_move", "mad")
+    def outliers(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("trade_date")
+        close = pc.cast(rows["close"], pa.float64()).to_numpy()
+        move = 100 * (close[1:] / close[:-1] - 1)
+        median, mad = usual_moves(move[:-1], moves)
+        rows, move = rows.slice(moves + 1), move[moves:]
+        for name, values in (("move", move), ("median_move", median), ("mad", mad)):
+            rows = rows.append_column(name, pa.array(values, pa.float64()))
+        return rows.filter(pa.array(np.abs(move - median) > factor * mad))
+
+    prices = silver.where("close > 0").select("company", "trade_date", F.col("close").cast(schema.PRICE).alias("close"))
+    return prices.groupBy("company").applyInArrow(
+        outliers, "company string, trade_date date, close decimal(38,2), move double, median_move double, mad double")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal as D
 from statistics import median
 
@@ -148,6 +149,16 @@ def test_outliers_by_sliding_median(spark):
     assert len(want) >= 2 and [tuple(r)[3:] for r in found] == want
 
 
+def test_outliers_of_long_histories_take_seconds(spark):
+    """A frame's median is worked out once, not again for each move that is compared with it."""
+    silver = spark.range(100_000).selectExpr(
+        "'A' AS company", "date_add(date'1800-01-01', int(id)) AS trade_date", "cast(100 + id * 7919 % 101 AS decimal(38,2)) AS close")
+    signals.price_outliers(silver.limit(100)).count()
+    start = time.monotonic()
+    signals.price_outliers(silver).agg({"mad": "sum"}).collect()
+    assert time.monotonic() - start < 8
+
+
 def test_calendar_of_sectors(spark):
     rows = [("A", " steel", dt.date(2023, 12, 29), None, D(5), D("1")), ("A", "STEEL", dt.date(2024, 1, 2), None, None, D("2")),
             ("B", "", dt.date(2024, 1, 2), None, D(7), None)]

@@ -213,11 +213,14 @@ def gradients(w: Weights, before: np.ndarray, own: np.ndarray, wanted: np.ndarra
 
 
 def train(weights: Weights, texts: list[np.ndarray], symbols: int, rate: float = 0.02, seed: int = 3) -> Weights:
-    """Weights after passes over ``texts`` in random order until ``symbols`` have been seen (Adam, falling rate)."""
+    """Weights after passes over ``texts`` in random order (Adam, falling rate).
+
+    The first pass is always completed; further ones follow until ``symbols`` have been seen.
+    """
     w = {n: v.copy() for n, v in weights.items()}
     read, wanted, _ = in_blocks(texts)
     usable = np.flatnonzero((wanted >= 0).any(1))
-    steps = max(1, -(-symbols // (STEP_BLOCKS * BLOCK)))
+    steps = max(1, -(-symbols // (STEP_BLOCKS * BLOCK)), -(-len(usable) // STEP_BLOCKS))
     random, order = np.random.default_rng(seed), np.zeros(0, np.int64)
     mean, square = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):

@@ -1,8 +1,8 @@
 """Score texts by how likely a language model finds them, beside a word-frequency baseline.
 
-Everything that is learned grows with the corpus. Words are counted over all training documents. The attention model
-learns from a fixed share of their text: it is dealt to learners of bounded size, which train side by side from common
-weights, and their weights are averaged. More text means more learners, not longer ones.
+Everything is learned from all training documents, words and attention model alike. The model's texts are dealt to
+learners of bounded size, which train side by side from common weights, and their weights are averaged. More text means
+more learners, not longer ones.
 
 To look up the counts of a document's words, frequent words are sent to all tasks, as many as fit a fixed bound; only
 the others are joined by a shuffle, and no such word is frequent.
@@ -30,8 +30,7 @@ FREQUENT_WORDS = 100_000   # sent to all tasks
 KEPT_WORDS = 200_000       # a task's memory of counted or split words
 LONGEST_PART = 500         # characters; longer words are split into subwords part by part
 LEARNER_BYTES = 4 << 20    # text of one learner
-LEARNER_SYMBOLS = 1_500_000  # seen by a learner in a round; short texts are gone over again
-SHARE = 1 / 32             # of the training text, but at least one learner's
+LEARNER_SYMBOLS = 1_500_000  # seen by a learner at least; few texts are gone over again
 END_WORD = b""             # no word is empty
 
 
@@ -116,26 +115,23 @@ def subword_counts(words: DataFrame, ranks: bytes) -> np.ndarray:
     return totals
 
 
-def fit_together(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, ranks: bytes, rounds: int, share: float,
-                 symbols_seen: int) -> Weights:
-    """Train on a share of ``texts`` (doc_id, text), split among learners; each round averages their weights."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if not size:
-        return weights
-    share = min(1.0, max(share, LEARNER_BYTES / size))
-    learners = ceil(size * share / LEARNER_BYTES)
-    place = F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(1_000_000)) / 1_000_000
-    sample = saved(texts.where(place < share).select("doc_id", "text", (F.floor(place / share * learners)).cast("int").alias("learner")),
-                   "model_texts")
+def fit_together(texts: DataFrame, size: int, weights: Weights, rounds: int, symbols_seen: int) -> Weights:
+    """Train on all ``texts`` (doc_id, symbols), which hold ``size`` bytes of text, split among learners.
+
+    Each round averages the weights of its learners, from which the next one starts. The learners are split among the
+    rounds, so each text is learned from in one of them; fewer learners than rounds take part in every round.
+    """
+    learners = ceil(size / LEARNER_BYTES)
+    turns = rounds if learners >= rounds else 1
+    dealt = texts.withColumn("learner", F.pmod(F.xxhash64("doc_id", "symbols", F.lit(29)), F.lit(max(learners, 1))))
     names = sorted(weights)
     shapes, edges = [weights[n].shape for n in names], np.cumsum([weights[n].size for n in names])[:-1]
-    part = 1 << 16  # numbers of one row
+    part = 1 << 10  # numbers of one row; all learners' rows of one part are averaged by one task
 
     def learner(start: Weights, seed: int):
         def learn(rows: pa.Table) -> pa.Table:
-            rows, pieces = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), subwords(ranks)
-            symbols = [vocabulary.symbol[pieces.ids(words_of(t.as_py()))] for t in rows["text"]]
-            learned = train(start, symbols, symbols_seen, seed=seed)
+            rows = rows.sort_by([("doc_id", "ascending"), ("symbols", "ascending")])
+            learned = train(start, [np.frombuffer(t.as_py(), np.int16) for t in rows["symbols"]], symbols_seen, seed=seed)
             flat = np.concatenate([learned[n].ravel() for n in names])
             parts = [flat[at:at + part] for at in range(0, len(flat), part)]
             return pa.table({"part": pa.array(range(len(parts)), pa.int32()), "numbers": pa.array(parts, pa.list_(pa.float32()))})
@@ -146,8 +142,8 @@ def fit_together(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, ran
         return pa.table({"part": rows["part"][:1], "numbers": pa.array([mean], pa.list_(pa.float32()))})
 
     kinds = "part int, numbers array<float>"
-    for turn in range(rounds):
-        learned = sample.groupBy("learner").applyInArrow(learner(weights, turn), kinds)
+    for turn in range(rounds if size else 0):
+        learned = dealt.where(F.col("learner") % turns == turn % turns).groupBy("learner").applyInArrow(learner(weights, turn), kinds)
         parts = learned.groupBy("part").applyInArrow(average, kinds).orderBy("part").collect()
         if parts:
             flat = np.concatenate([np.array(p.numbers, np.float32) for p in parts])
@@ -155,7 +151,7 @@ def fit_together(texts: DataFrame, vocabulary: Vocabulary, weights: Weights, ran
     return weights
 
 
-def score_texts(documents: DataFrame, training: Column, ranks: bytes, rounds: int = 2, share: float = SHARE,
+def score_texts(documents: DataFrame, training: Column, ranks: bytes, rounds: int = 2,
                 symbols_seen: int = LEARNER_SYMBOLS) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -166,48 +162,59 @@ def score_texts(documents: DataFrame, training: Column, ranks: bytes, rounds: in
     Repeated rows and missing ids are scored like any other row. ``ranks`` is a file of byte-pair ranks.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    learned_from = rows.where(training)
+    rows = rows.withColumn("training", F.coalesce(training, F.lit(False)))
+    learned_from = rows.where("training")
     words = saved(word_counts(learned_from), "word_counts")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = words.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
     vocabulary, occurrences = vocabulary_of(subword_counts(words, ranks), texts)
-    weights = fit_together(learned_from, vocabulary, new_weights(occurrences), ranks, rounds, share, symbols_seen)
     frequent = {bytes(w): n for w, n in frequent_words(words).collect()}
     smoothed = total + different + 1
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, scorer = subwords(ranks), Scorer(weights)
+        pieces = subwords(ranks)
         logs = {w: log10((n + 1) / smoothed) for w, n in frequent.items()}
+        kinds = {"n_tokens": pa.int64(), "known": pa.int64(), "base": pa.float64(), "rare": pa.list_(pa.binary()),
+                 "times": pa.list_(pa.int64()), "symbols": pa.binary(), "shares": pa.float64()}
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
                 part = batch.slice(at, 100)
-                symbols, shares, columns = [], [], {n: [] for n in ("n_tokens", "known", "base", "rare", "times")}
+                columns = {n: [] for n in kinds}
                 for text in part.column("text"):
                     found = words_of(text.as_py())
                     ids = pieces.ids(found)
-                    symbols.append(vocabulary.symbol[ids])
-                    shares.append(vocabulary.log_share[ids].sum())
                     found.append(END_WORD)
                     values = list(map(logs.get, found))
                     rare = Counter(w for w, v in zip(found, values, strict=True) if v is None)
                     known = len(found) - rare.total()
                     base = sum(filter(None, values))  # no logarithm is 0
-                    for column, value in zip(columns.values(), (len(found), known, base, list(rare), list(rare.values())), strict=True):
+                    symbols, shares = vocabulary.symbol[ids].astype(np.int16).tobytes(), vocabulary.log_share[ids].sum()
+                    for column, value in zip(columns.values(), (len(found), known, base, list(rare), list(rare.values()), symbols, shares), strict=True):
                         column.append(value)
-                score = (scorer.log_probabilities(symbols) + shares) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(columns["n_tokens"], pa.int64()), pa.array(columns["known"], pa.int64()),
-                     pa.array(columns["base"], pa.float64()), pa.array(score), pa.array(columns["rare"], pa.list_(pa.binary())),
-                     pa.array(columns["times"], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_tokens", "known", "base", "score", "rare", "times"])
+                    [part.column("doc_id"), part.column("training"), *[pa.array(columns[n], kind) for n, kind in kinds.items()]],
+                    names=["doc_id", "training", *kinds])
     described = saved(rows.mapInArrow(
-        describe, "doc_id long, n_tokens long, known long, base double, score double, rare array<binary>, times array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "described_texts")
+        describe, "doc_id long, training boolean, n_tokens long, known long, base double, rare array<binary>, times array<long>, "
+        "symbols binary, shares double").withColumn("row", F.monotonically_increasing_id()), "described_texts")
+    size = learned_from.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    weights = fit_together(described.where("training").select("doc_id", "symbols"), size, new_weights(occurrences), rounds, symbols_seen)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(weights)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
+                found = scorer.log_probabilities([np.frombuffer(t.as_py(), np.int16) for t in part.column("symbols")])
+                scores = (found + part.column("shares").to_numpy()) / np.log(10)
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(scores)], names=[*part.schema.names[:5], "score"])
+    scored = saved(described.select("row", "doc_id", "n_tokens", "known", "base", "symbols", "shares").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, known long, base double, score double"), "scored_texts")
     looked_up = described.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", "r.rare", "r.times")
     n = F.coalesce("n", F.lit(0))
     others = looked_up.join(words, F.col("rare") == F.col("word"), "left").groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("also_known"),
         F.sum(F.col("times") * F.log10((n + 1) / F.lit(smoothed))).alias("also_base"))
-    return described.join(others, "row", "left").select(
+    return scored.join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("also_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("also_base", F.lit(0.0))).alias("base_score"), "score")

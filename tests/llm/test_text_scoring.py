@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bourse.llm import attention_model, text_scoring
 from bourse.llm.attention_model import BLOCK, CLASSES, END, Scorer, new_weights, train
 from bourse.llm.text_scoring import score_texts
 
@@ -62,6 +63,28 @@ def test_baseline_equals_definition(spark):
     assert all(np.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_model_learns_from_every_training_text(spark, monkeypatch):
+    """Each of them goes to one learner, and a learner passes over all it gets."""
+    monkeypatch.setattr(text_scoring, "LEARNER_BYTES", 500)
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(weights, texts, symbols, seed):
+        seen.add(sum(10 ** int(t[0]) for t in texts))
+        return weights
+    monkeypatch.setattr(text_scoring, "train", noted)
+    texts = spark.createDataFrame([(i, bytearray(np.full(50, i, np.int16).tobytes())) for i in range(12)], "doc_id long, symbols binary")
+    text_scoring.fit_together(texts, 2400, new_weights(np.ones(CLASSES ** 2)), rounds=2, symbols_seen=1)
+    assert seen.value == int("1" * 12)
+
+
+def test_first_pass_is_completed(monkeypatch):
+    read = []
+    real = attention_model.gradients
+    monkeypatch.setattr(attention_model, "gradients", lambda w, before, own, wanted: read.append(own) or real(w, before, own, wanted))
+    train(new_weights(np.ones(CLASSES ** 2)), [np.full(40, i) for i in range(2, 400)], symbols=1)
+    assert set(range(2, 400)) <= set(np.unique(np.concatenate(read)))
+
+
 def test_nothing_to_score(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         assert score_texts(spark.createDataFrame([], "doc_id long, text string"), F.lit(True), file.read()).count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from glob import glob
 
 from frames import mismatches, spark_rows
@@ -172,3 +173,14 @@ def test_changed_company_data_reach_every_row(spark, data_root, scratch):
         _, want = spark_rows(panel.silver(bars, universe, companies))
         _, got = spark_rows(refresh.read_silver(spark, table).select(*schema.SILVER_COLUMNS))
         assert mismatches(got, want) == []
+
+
+def test_digests_shuffle_hashes_instead_of_rows(spark):
+    """Rows that differ only in which value is null stay apart, equal ones count once."""
+    day, at = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 20)
+    bars = [(1, at, "A.BO", day, None, 5.0, 1.0, 1.0, 1.0, 7), (1, at, "A.BO", day, 5.0, None, 1.0, 1.0, 1.0, 7)]
+    names = "fetch_id long, fetched_at timestamp, ticker string, trade_date date, open double, high double, low double, close double, adj_close double, volume long"
+    found = current_table.fetch_digests(spark.createDataFrame(bars + bars[:1], names))
+    assert [r["rows"] for r in found.collect()] == [2]
+    keys = re.findall(r"hashpartitioning\((.*?)\d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("open" in k or "ticker" in k for k in keys)

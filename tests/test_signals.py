@@ -134,6 +134,16 @@ def test_longest_runs(spark):
     assert signals.price_runs(silver_rows(spark, ["1", "1"])).count() == 0
 
 
+def test_peers_don_t_depend_on_blocks(spark):
+    """Thirty companies in blocks of ten, of which a task compares three by three, and all in one piece."""
+    random = np.random.default_rng(5)
+    rows = [(f"C{c:02}", "", dt.date(2024, 1, 1) + dt.timedelta(days=d), D(1), D(1), D(str(round(x, 2))))
+            for c in range(30) for d, x in enumerate(random.normal(0, 2, 25))]
+    silver = spark.createDataFrame(rows, SILVER)
+    whole, parts = (sorted(peers.closest_peers(silver, k=4, least_days=20, **sizes).collect()) for sizes in ({}, {"block": 10, "dense": 3}))
+    assert len(whole) == 120 and not mismatches([tuple(r) for r in parts], [tuple(r) for r in whole])
+
+
 def test_outliers_by_sliding_median(spark):
     random = np.random.default_rng(2)
     closes = np.round(100 + np.cumsum(random.normal(0, 1, 60)), 2).tolist()

@@ -161,16 +161,18 @@ def stale_exports(universe: DataFrame, exported: DataFrame, current: DataFrame)
 
     ``exported`` is what the export folder holds and ``current`` what an export written now would hold, both
     as bronze rows. status is 'missing' without an export, 'stale' when current days are absent from it or
-    differ in any column, else 'current'.
+    differ in any column, else 'current'. Rows are compared by their hashes, so only these are shuffled.
     """
     values = [c for c in current.columns if c not in ("company", "trade_date")]
-    written = exported.select("company", "trade_date", F.struct(*values).alias("written"))
-    both = current.select("company", "trade_date", F.struct(*values).alias("now")).join(
+    # A hash passes over nulls, hence their places.
+    state = F.xxhash64(*values, F.array(*[F.isnull(c) for c in values]))
+    written = exported.select("company", "trade_date", state.alias("written"))
+    both = current.select("company", "trade_date", state.alias("now")).join(
         written, ["company", "trade_date"], "full_outer")
     in_export, is_now = F.col("written").isNotNull(), F.col("now").isNotNull()
     counts = both.groupBy("company").agg(
         F.count_if(in_export).alias("export_rows"), F.count_if(is_now & ~in_export).alias("missing_rows"),
-        F.count_if(is_now & in_export & ~F.col("now").eqNullSafe(F.col("written"))).alias("changed_rows"))
+        F.count_if(is_now & in_export & (F.col("now") != F.col("written"))).alias("changed_rows"))
     found = listed_companies(universe).join(counts, "company", "left").fillna(0)
     status = (F.when(F.col("export_rows") == 0, "missing")
               .when(F.col("missing_rows") + F.col("changed_rows") > 0, "stale").otherwise("current"))

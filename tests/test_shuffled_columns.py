@@ -41,3 +41,17 @@ def test_exports_are_compared_by_hashes(spark):
     rows = spark.createDataFrame([], schema.BRONZE_SCHEMA)
     plan = plan_of(landing.stale_exports(spark.createDataFrame([], "ticker string"), rows, rows))
     assert "xxhash64" in plan and "struct" not in plan
+
+
+def test_exports_are_written_from_rows_that_lie_by_company(spark, scratch, monkeypatch):
+    plans, write = [], csv_files.write_company_exports
+    monkeypatch.setattr(csv_files, "write_company_exports", lambda df, path: (plans.append(plan_of(df)), write(df, path)))
+    out = f"{scratch}/out"
+    jobs.extract_company_exports(spark, landed(spark, f"{scratch}/one", "A.BO", "B.BO"), out)
+    again = jobs.extract_company_exports(spark, landed(spark, f"{scratch}/two", "A.BO"), out)
+    assert all("Window" in p for p in plans)
+    # B's export of the first run stays in the folder but isn't among the rows of the second.
+    assert csv_files.read_company_exports(spark, f"{out}/exports").count() == 6
+    assert {tuple(r) for r in again.select("company", "industry", "volume").collect()} == {
+        ("A", 'Oil, "gas"', 2), ("A", 'Oil, "gas"', 3), ("A", 'Oil, "gas"', None)}
+    assert again.exceptAll(panel.bronze_from_tables(spark, f"{scratch}/two")).isEmpty()

@@ -55,3 +55,13 @@ def test_exports_are_written_from_rows_that_lie_by_company(spark, scratch, monke
     assert {tuple(r) for r in again.select("company", "industry", "volume").collect()} == {
         ("A", 'Oil, "gas"', 2), ("A", 'Oil, "gas"', 3), ("A", 'Oil, "gas"', None)}
     assert again.exceptAll(panel.bronze_from_tables(spark, f"{scratch}/two")).isEmpty()
+
+
+def test_validated_bars_are_written_apart_without_a_sort(spark, scratch, monkeypatch):
+    dealt, write = [], jobs.write_parquet
+    monkeypatch.setattr(jobs, "write_parquet", lambda df, path, by=None: (dealt.append(by), write(df, path, by)))
+    found = jobs.bar_validation(spark, landed(spark, scratch, "A.BO"), f"{scratch}/out")
+    assert [tuple(r) for r in found.collect()] == [(0, "A.BO", dt.date(2024, 1, 4), "missing_volume")]
+    assert dealt == [None, None]
+    outcomes = spark.read.parquet(f"{scratch}/out/checked_bars").groupBy("outcome").agg(F.count("*")).collect()
+    assert {tuple(r) for r in outcomes} == {("valid", 2), ("quarantined", 1)}

@@ -37,6 +37,12 @@ def test_bars_are_shuffled_by_company_as_landed(spark, scratch):
     assert "market_cap" in above and "market_cap" not in below
 
 
+def test_silver_metrics_are_not_shuffled(spark):
+    bronze = spark.createDataFrame([], schema.BRONZE_SCHEMA)
+    above, below = plan_of(silver_from_bronze(bronze)).split("Exchange hashpartitioning(company")
+    assert "volatility_pct" in above and "volatility_pct" not in below
+
+
 def test_exports_are_compared_by_hashes(spark):
     rows = spark.createDataFrame([], schema.BRONZE_SCHEMA)
     plan = plan_of(landing.stale_exports(spark.createDataFrame([], "ticker string"), rows, rows))

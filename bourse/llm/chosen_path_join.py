@@ -69,11 +69,16 @@ def _describe(runs: int, words: int):
 
 
 def _buckets(sets: DataFrame, runs: int, rows: int) -> DataFrame:
-    """(bucket, id): split by two tokens, and further while a bucket holds more than ``rows`` sets."""
+    """(bucket, id): split by two tokens, and further while a bucket holds more than ``rows`` sets.
+
+    Most sets are alone in their buckets, so these rows are left out before any further step.
+    """
     tokens = sets.select("id", "path", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
     keys = [F.xxhash64("run", F.slice("path", F.col("run") * LAST_LEVEL + 1, level)).alias(f"level{level}")
             for level in range(FIRST_LEVEL, LAST_LEVEL + 1)]
-    found = tokens.select("id", *keys).withColumn("bucket", F.col(f"level{FIRST_LEVEL}"))
+    found = tokens.select("id", *keys).withColumnRenamed(f"level{FIRST_LEVEL}", "bucket")
+    shared = found.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    found = saved(found.join(shared, "bucket", "left_semi"), "shared_buckets")
     for level in range(FIRST_LEVEL + 1, LAST_LEVEL + 1):
         large = found.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > rows)
         found = (found.join(large, "bucket", "left")
@@ -118,7 +123,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5
                  .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("path").alias("path")), "shingle_sets")
     members = distinct_buckets(_buckets(sets, runs, bucket_rows))
     compare = _comparer(threshold, words)
-    links = find_links(members.join(texts, "id"), compare)
+    links = find_links(members, texts, compare)
     found = classes(links, sets.select("id", "copies").join(texts, "id"), compare) if count else components(links)
     groups = sets.select("digest", "copies", "id").join(found, "id", "left")
     n_links = [(F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links")] if count else []

@@ -108,7 +108,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, tables: int = 12,
     members = (cells.select("id", F.explode("cells").alias("cell")).join(distinct.select("id", "key"), "id")
                .select(F.xxhash64("cell", "key.label", F.col("key.col2")).alias("bucket"), "id"))
     compare = _comparer(threshold)
-    links = find_links(distinct_buckets(saved(members, "lattice_cells")).join(distinct.select("id", "vector"), "id"), compare)
+    links = find_links(distinct_buckets(saved(members, "lattice_cells")), distinct.select("id", "vector"), compare)
     found = classes(links, distinct.select("id", "copies", "vector"), compare)
     groups = distinct.select("key", "copies", F.col("id").alias("first")).join(
         found.withColumnRenamed("id", "first"), "first", "left")

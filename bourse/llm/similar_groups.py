@@ -22,13 +22,13 @@ Comparer = Callable[[pa.Table], Callable[[int], np.ndarray]]
 
 
 def distinct_buckets(members: DataFrame) -> DataFrame:
-    """Rows (bucket, id) of buckets with two ids or more; of buckets with equal ids, one is kept."""
+    """Rows (bucket, id) of buckets with two ids or more; of buckets with equal ids, one is kept. They are written, as they are read twice."""
     members = members.distinct()
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"),
         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")).where("n > 1")
     chosen = sizes.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return members.join(chosen, "bucket")
+    return saved(members.join(chosen, "bucket"), "buckets")
 
 
 def in_cells(members: DataFrame, group: str, rows: int) -> DataFrame:
@@ -90,21 +90,24 @@ def spanning_links(n: int, similar: Callable[[int], np.ndarray]) -> tuple[list[i
     return left, right
 
 
-def find_links(members: DataFrame, compare: Comparer, rows: int = 512) -> DataFrame:
-    """Verified links (a, b) within the buckets; ``members`` has bucket, id and what ``compare`` reads."""
+def find_links(members: DataFrame, items: DataFrame, compare: Comparer, rows: int = 512) -> DataFrame:
+    """Verified links (a, b) within the buckets; ``members`` has bucket and id, ``items`` has id and what ``compare`` reads.
+
+    Only ids are dealt into cells; the items, which are much larger, join them there.
+    """
     def work(table: pa.Table) -> dict:
         ids = table["id"].to_numpy()
         if table.num_rows < 2:
             return {"a": ids[:0], "b": ids[:0]}
         left, right = spanning_links(len(ids), compare(table))
         return {"a": ids[left], "b": ids[right]} if left else {"a": ids[:0], "b": ids[:0]}
-    return _per_cell(in_cells(members, "bucket", rows), work, "a long, b long")
+    return _per_cell(in_cells(members, "bucket", rows).join(items, "id"), work, "a long, b long")
 
 
-def count_links(members: DataFrame, compare: Comparer, rows: int = 512) -> DataFrame:
+def count_links(members: DataFrame, items: DataFrame, compare: Comparer, rows: int = 512) -> DataFrame:
     """Per id, how many rows its class holds that are similar to it: (id, links).
 
-    ``members`` has component, id, copies (how many rows the id stands for) and what ``compare`` reads.
+    ``members`` has component and id, ``items`` has id, copies (how many rows the id stands for) and what ``compare`` reads.
     """
     def work(table: pa.Table) -> dict:
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
@@ -116,7 +119,7 @@ def count_links(members: DataFrame, compare: Comparer, rows: int = 512) -> DataF
             found[i] = False
             links.append(int(copies[found].sum()))
         return {"id": ids, "links": np.array(links, np.int64)}
-    counted = _per_cell(in_cells(members, "component", rows), work, "id long, links long")
+    counted = _per_cell(in_cells(members, "component", rows).join(items, "id"), work, "id long, links long")
     return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
@@ -157,4 +160,4 @@ def classes(links: DataFrame, items: DataFrame, compare: Comparer) -> DataFrame:
     ``items`` has id, copies and what ``compare`` reads, for all ids that may be linked.
     """
     found = saved(components(links), "components")
-    return found.join(count_links(found.join(items, "id"), compare), "id")
+    return found.join(count_links(found, items, compare), "id")

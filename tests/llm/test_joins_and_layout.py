@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from bourse.llm import chosen_path_join
 from bourse.llm.chosen_path_join import near_duplicates, shingles
 from bourse.llm.external_shuffle import shard_of, shuffle_into_shards
 from bourse.llm.lattice_neighbours import near_vectors
@@ -57,6 +58,16 @@ def test_split_buckets_keep_the_recall(spark):
     assert missed <= 6  # 1.5 at a recall of 0.9995
 
 
+def test_sets_alone_in_their_buckets_leave_early(spark, monkeypatch):
+    written, save = {}, chosen_path_join.saved
+    monkeypatch.setattr(chosen_path_join, "saved", lambda df, job: written.setdefault(job, save(df, job)))
+    words = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(40)]
+    rows = [*enumerate(words), (40, words[7] + " more")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), count=False).where("class_id <> doc_id")
+    assert [tuple(r) for r in found.collect()] == [(40, 7)]
+    assert {r.id for r in written["shared_buckets"].collect()} == {7, 40}
+
+
 @pytest.fixture(scope="module")
 def vectors():
     """Clusters, equal vectors, and vectors that take no part."""

@@ -3,9 +3,10 @@
 Interval conditions (a bar inside a fetch's requested range, a market day
 inside a ticker's history) are turned into equi-joins on
 ``(ticker, trade_date)`` by expanding each range into its days with
-``sequence`` + ``explode``. The expansion is as large as the days requested
-or spanned, which is the size of the data those ranges describe, so no
-ticker's bars are ever paired with all of its fetches.
+``sequence`` + ``explode``. The expansion is as large as the days spanned,
+which is the size of the data those ranges describe, so no ticker's bars are
+ever paired with all of its fetches. Requested ranges overlap, so they are
+expanded into whole months and only at their ends into days.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from bourse.functions.columns import company_of, utc_date, weekend
 from bourse.operators.current import latest_bars, listed_tickers
 
 COMPLETED = ("ok", "empty")
+# Attempts of one task while ranges are expanded: one attempt can span hundreds of months.
+EXPANDED_ATTEMPTS = 20_000
 
 
 def ingest_status(universe: DataFrame, fetch_log: DataFrame, bars: DataFrame) -> DataFrame:
@@ -89,26 +92,39 @@ def fetch_reconciliation(bars: DataFrame, fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def earliest_starts(attempts: DataFrame) -> DataFrame:
+    """Per ticker and month (its first day), the earliest start of attempts for all of it, and by day of those for a part."""
+    month, last = F.col("month"), F.date_sub("requested_end", 1)
+    asked = attempts.where(F.col("requested_start") < F.col("requested_end")).select(
+        "ticker", "started_at", "requested_start", "requested_end")
+    months = asked.repartition(asked.count() // EXPANDED_ATTEMPTS + 1).select(
+        "ticker", "started_at", "requested_start", last.alias("last"),
+        F.explode(F.sequence(F.trunc("requested_start", "month"), last, F.expr("interval 1 month"))).alias("month"))
+    whole = (F.col("requested_start") <= month) & (F.col("last") >= F.last_day(month))
+    days = F.sequence(F.greatest("requested_start", month), F.least("last", F.last_day(month)))
+    starts = (months.select("ticker", "month", "started_at", F.explode(F.when(whole, F.array(F.lit(None).cast("date"))).otherwise(days)).alias("day"))
+              .groupBy("ticker", "month", "day").agg(F.min("started_at").alias("started_at")))
+    is_day = F.col("day").isNotNull()
+    return starts.groupBy("ticker", "month").agg(
+        F.min(F.when(~is_day, F.col("started_at"))).alias("whole_month"),
+        F.collect_list(F.when(is_day, F.struct("day", "started_at"))).alias("by_day"))
+
+
 def late_arrivals(bars: DataFrame, fetch_log: DataFrame) -> DataFrame:
     """Ticker-days that a successful earlier fetch asked for but did not deliver.
 
     For each landed (ticker, trade_date), first_fetched_at is its earliest
     delivery. It is late when an 'ok' attempt for the ticker covering that
     date started before first_fetched_at; first_missed_at is the earliest
-    such start. The earliest covering 'ok' start is computed per ticker-day
-    first (each attempt's range expanded into its days and reduced map-side),
-    then joined to the landed ticker-days.
+    such start. The earliest start is worked out per ticker and month for the
+    attempts that cover the whole month, and per day for the others, then
+    looked up for the landed ticker-days of that month.
     """
     first = bars.groupBy("ticker", "trade_date").agg(F.min("fetched_at").alias("first_fetched_at"))
-    covered = (
-        fetch_log.where(F.col("status") == "ok")
-        .where(F.col("requested_start") < F.col("requested_end"))
-        .select("ticker", "started_at",
-                F.explode(F.sequence("requested_start", F.date_sub("requested_end", 1)))
-                .alias("trade_date"))
-        .groupBy("ticker", "trade_date").agg(F.min("started_at").alias("first_missed_at"))
-    )
-    late = first.join(covered, ["ticker", "trade_date"]).where(
+    late = first.withColumn("month", F.trunc("trade_date", "month")).join(
+        earliest_starts(fetch_log.where(F.col("status") == "ok")), ["ticker", "month"])
+    of_day = F.get(F.filter("by_day", lambda d: d["day"] == F.col("trade_date")), 0)["started_at"]
+    late = late.withColumn("first_missed_at", F.least("whole_month", of_day)).where(
         F.col("first_missed_at") < F.col("first_fetched_at"))
     return late.select(
         "ticker", "trade_date", "first_missed_at", "first_fetched_at",

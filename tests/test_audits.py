@@ -49,6 +49,24 @@ def test_late_arrivals(bars, log):
     assert [tuple(r) for r in landing.late_arrivals(bars, log).collect()] == [("A.BO", day(3), at(3), at(5), 2)]
 
 
+def test_late_arrivals_of_long_ranges(spark):
+    """Asked for from 20 January to 9 March: February as a whole, the other months in part."""
+    days = [dt.date(2024, 1, 19), dt.date(2024, 1, 20), dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 9), dt.date(2024, 3, 10)]
+    bars = spark.createDataFrame([bar("A.BO", d, 10.0, 3, at(9)) for d in days], schema.BAR_FETCHES_SCHEMA)
+    log = spark.createDataFrame([(i, "A.BO", start, end, at(n), at(n), "ok", 0, None) for i, start, end, n in (
+        (1, dt.date(2024, 1, 20), dt.date(2024, 3, 10), 5), (2, dt.date(2024, 2, 29), dt.date(2024, 3, 1), 4), (3, dt.date(2024, 2, 1), dt.date(2024, 2, 2), 6))],
+        schema.FETCH_LOG_SCHEMA)
+    found = {r.trade_date: r.first_missed_at for r in landing.late_arrivals(bars, log).collect()}
+    assert found == {days[1]: at(5), days[2]: at(5), days[3]: at(4), days[4]: at(5)}
+
+
+def test_late_arrivals_expand_whole_months_once(spark):
+    """Twenty years are 240 months, not 7,305 days."""
+    log = spark.createDataFrame([(1, "A.BO", dt.date(2000, 1, 1), dt.date(2020, 1, 1), at(5), at(5), "ok", 0, None)], schema.FETCH_LOG_SCHEMA)
+    found = landing.earliest_starts(log).collect()
+    assert len(found) == 240 and all(r.whole_month == at(5) and r.by_day == [] for r in found)
+
+
 def test_gaps_are_market_days_inside_a_history(bars):
     assert [tuple(r) for r in landing.history_gaps(bars).collect()] == [("A.BO", day(4))]
 

@@ -69,21 +69,26 @@ def price_runs(silver: DataFrame) -> DataFrame:
 
     A run starts with the row before its first step. An equal close ends it, rows without close are passed over.
     """
+    before, two_before = (F.lag("close", n).over(by_date()) for n in (1, 2))
     steps = silver.where("close is not null").select(
-        "company", "trade_date", "close", F.lag("trade_date").over(by_date()).alias("start_date"), F.lag("close").over(by_date()).alias("start_close"))
-    steps = steps.withColumn("way", F.signum((F.col("close") - F.col("start_close")).cast("double")))
-    turned = F.coalesce((F.col("way") != F.lag("way").over(by_date())).cast("int"), F.lit(0))
+        "company", "trade_date", "close", F.row_number().over(by_date()).cast("long").alias("place"),
+        F.lag("trade_date").over(by_date()).alias("start_date"), before.alias("start_close"),
+        F.signum((F.col("close") - before).cast("double")).alias("way"), F.signum((before - two_before).cast("double")).alias("way_before"))
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (steps.withColumn("turned", turned).withColumn("run", F.sum("turned").over(so_far)).where("way <> 0")
-            .groupBy("company", "run", "way").agg(
-                F.count("*").alias("steps"), F.min(F.struct("start_date", "start_close")).alias("start"),
-                F.max(F.struct("trade_date", "close")).alias("end")))
-    longest = runs.groupBy("company", "way").agg(F.max_by(F.struct("steps", "start", "end"), F.struct(
-        "steps", -F.unix_date("start.start_date"))).alias("r"))
+    begins = F.coalesce(F.col("way") != F.col("way_before"), F.lit(True))
+
+    def at_begin(name: str) -> Column:
+        return F.last(F.when(begins, F.col(name)), ignorenulls=True).over(so_far)
+    runs = steps.select("company", "trade_date", "close", "way", (F.col("place") - at_begin("place") + 1).alias("steps"),
+                        at_begin("start_date").alias("start_date"), at_begin("start_close").alias("start_close")).where("way <> 0")
+    # The longest run's last row comes first by this number. Picked by a number, plain values need no further sort of all rows.
+    order = F.shiftleft("steps", 32) - F.unix_date("start_date")
+    longest = runs.groupBy("company", "way").agg(F.max("steps").alias("steps"), *[
+        F.max_by(c, order).alias(c) for c in ("start_date", "start_close", "trade_date", "close")])
     return longest.select(
-        "company", F.when(F.col("way") > 0, "rising").otherwise("falling").alias("direction"), "r.steps",
-        F.col("r.start.start_date").alias("start_date"), F.col("r.start.start_close").cast(schema.PRICE).alias("start_close"),
-        F.col("r.end.trade_date").alias("end_date"), F.col("r.end.close").cast(schema.PRICE).alias("end_close"))
+        "company", F.when(F.col("way") > 0, "rising").otherwise("falling").alias("direction"), "steps",
+        "start_date", F.col("start_close").cast(schema.PRICE).alias("start_close"),
+        F.col("trade_date").alias("end_date"), F.col("close").cast(schema.PRICE).alias("end_close"))
 
 
 def median_of(values: Column) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bourse import schema
-from bourse.operators import landing
+from bourse.operators import landing, signals
 from bourse.operators.indicators import silver_from_bronze
 from bourse.plans import jobs, panel
 from bourse.sources import csv_files
@@ -43,6 +43,11 @@ def test_silver_metrics_are_not_shuffled(spark):
     assert "volatility_pct" in above and "volatility_pct" not in below
 
 
+def test_runs_are_found_with_one_sort(spark):
+    plan = plan_of(signals.price_runs(spark.createDataFrame([], schema.SILVER_SCHEMA)))
+    assert "SortAggregate" not in plan and plan.count("Sort [") == 1
+
+
 def test_exports_are_compared_by_hashes(spark):
     rows = spark.createDataFrame([], schema.BRONZE_SCHEMA)
     plan = plan_of(landing.stale_exports(spark.createDataFrame([], "ticker string"), rows, rows))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from bourse import schema
 from bourse.operators import landing, signals
 from bourse.operators.indicators import silver_from_bronze
-from bourse.plans import jobs, panel
+from bourse.plans import jobs, panel, refresh
 from bourse.sources import csv_files
+from bourse.streaming import streams
 
 AT = dt.datetime(2024, 1, 9, tzinfo=dt.timezone.utc)
 
@@ -43,6 +44,15 @@ def test_silver_metrics_are_not_shuffled(spark):
     assert "volatility_pct" in above and "volatility_pct" not in below
 
 
+def test_silver_is_gathered_by_month_without_daily_metrics(spark, scratch, monkeypatch):
+    plans, finish = [], refresh.silver_from_bands
+    monkeypatch.setattr(refresh, "silver_from_bands", lambda df: (plans.append(plan_of(df)), finish(df))[1])
+    folder = landed(spark, f"{scratch}/tables", "A.BO", "B.BO")
+    silver = streams.stream_silver_panel(spark, folder)
+    assert len(plans) == 1 and "REBALANCE" in plans[0] and "volatility_pct" not in plans[0]
+    assert silver.where("volatility_pct = 100").count() == 6
+
+
 def test_runs_are_found_with_one_sort(spark):
     plan = plan_of(signals.price_runs(spark.createDataFrame([], schema.SILVER_SCHEMA)))
     assert "SortAggregate" not in plan and plan.count("Sort [") == 1
